@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from forecastry.plans import forecast as fc
+from forecastry.plans import latest as lt
 from forecastry.sources.tables import read_places, read_snapshots
 
 
@@ -37,3 +38,18 @@ def daily_forecast_padded(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both local tables from one shared input, with a grain column."""
     return fc.forecast_tables(read_snapshots(spark, data_dir), read_places(spark, data_dir))
+
+
+def latest_hourly_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best current forecast per location and hour (most recent poll wins)."""
+    return lt.latest_hourly_forecast(read_snapshots(spark, data_dir))
+
+
+def latest_daily_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best current forecast per location and day (most recent poll wins)."""
+    return lt.latest_daily_forecast(read_snapshots(spark, data_dir))
+
+
+def observed_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observation table from the history series, most recent poll winning."""
+    return lt.observed_hourly(read_snapshots(spark, data_dir))
