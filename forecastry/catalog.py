@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecastry.plans import forecast as fc
 from forecastry.plans import latest as lt
+from forecastry.plans import observations as ob
+from forecastry.plans import outlook as ol
 from forecastry.sources.tables import read_places, read_snapshots
 
 
@@ -53,3 +55,93 @@ def latest_daily_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def observed_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observation table from the history series, most recent poll winning."""
     return lt.observed_hourly(read_snapshots(spark, data_dir))
+
+
+def state_daily_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily temperature outlook per state from the best current hourly forecasts."""
+    return ol.state_daily_temperature(read_snapshots(spark, data_dir), read_places(spark, data_dir))
+
+
+def degree_hours_by_place(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cooling and heating degree-hours per place and day, base 18 degrees Celsius."""
+    return ol.degree_hours_by_place(read_snapshots(spark, data_dir), read_places(spark, data_dir))
+
+
+def grid_cell_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast summary per one-degree grid cell and day."""
+    return ol.grid_cell_rollup(read_snapshots(spark, data_dir))
+
+
+def state_hourly_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state and forecast hour: mean temp, strongest wind, total rain."""
+    return ol.state_hourly_outlook(read_snapshots(spark, data_dir), read_places(spark, data_dir))
+
+
+def rain_outlook_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected rain and snow per state and forecast day."""
+    return ol.rain_outlook_by_state(read_snapshots(spark, data_dir), read_places(spark, data_dir))
+
+
+def top_hot_places_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten places with the highest forecast maximum per day."""
+    return ol.top_hot_places_daily(read_snapshots(spark, data_dir), read_places(spark, data_dir))
+
+
+def daylight_length(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daylight seconds per location and forecast day."""
+    return ol.daylight_length(read_snapshots(spark, data_dir))
+
+
+def local_time_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best current hourly forecast in the location's civil time."""
+    return ol.local_time_hourly(read_snapshots(spark, data_dir))
+
+
+def dry_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of 48 or more observed hours without rain per location."""
+    return ob.dry_spells(read_snapshots(spark, data_dir))
+
+
+def heat_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of 3 or more forecast hours at or above 30 degrees per location."""
+    return ob.heat_runs(read_snapshots(spark, data_dir))
+
+
+def observed_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly observed temperature with gaps interpolated linearly."""
+    return ob.observed_gap_fill(read_snapshots(spark, data_dir))
+
+
+def observed_temp_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed hours more than three standard deviations from the location mean."""
+    return ob.observed_temp_anomalies(read_snapshots(spark, data_dir))
+
+
+def daily_rain_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed rainfall per state and day."""
+    return ob.daily_rain_by_state(read_snapshots(spark, data_dir), read_places(spark, data_dir))
+
+
+def forecast_error_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast temperature error against observations by lead hour."""
+    return ob.forecast_error_by_lead(read_snapshots(spark, data_dir))
+
+
+def forecast_temp_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares correction of forecast temperature per lead hour."""
+    return ob.forecast_temp_calibration(read_snapshots(spark, data_dir))
+
+
+def rain_forecast_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rain forecast contingency counts by lead hour."""
+    return ob.rain_forecast_skill(read_snapshots(spark, data_dir))
+
+
+def pop_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed rain frequency per tenth of forecast precipitation probability."""
+    return ob.pop_calibration(read_snapshots(spark, data_dir))
+
+
+def forecast_revision_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of polls and forecast temperature range per location and hour."""
+    return ob.forecast_revision_spread(read_snapshots(spark, data_dir))
