@@ -14,6 +14,7 @@ from forecastry.plans import forecast as fc
 from forecastry.plans import latest as lt
 from forecastry.plans import observations as ob
 from forecastry.plans import outlook as ol
+from forecastry.plans import quality as q
 from forecastry.sources.tables import read_places, read_snapshots
 
 
@@ -145,3 +146,93 @@ def pop_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_revision_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of polls and forecast temperature range per location and hour."""
     return ob.forecast_revision_spread(read_snapshots(spark, data_dir))
+
+
+def unmatched_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Polled coordinates that match no place exactly."""
+    return q.unmatched_locations(read_snapshots(spark, data_dir), read_places(spark, data_dir))
+
+
+def duplicate_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coordinates listed under more than one place."""
+    return q.duplicate_places(read_places(spark, data_dir))
+
+
+def snapshot_shape_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct snapshots per combination of series lengths."""
+    return q.snapshot_shape_profile(read_snapshots(spark, data_dir))
+
+
+def duplicate_snapshot_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many polls are exact, poll-time-only or mapped-field repeats."""
+    return q.duplicate_snapshot_report(spark, read_snapshots(spark, data_dir))
+
+
+def repeated_forecast_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast hours repeated by overlapping polls in the hourly table."""
+    return q.repeated_forecast_hours(hourly_forecast(spark, data_dir))
+
+
+def null_profile_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null counts per column of the hourly forecast table."""
+    return q.null_profile(hourly_forecast(spark, data_dir))
+
+
+def poll_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Polls and first and latest poll time per location."""
+    return q.poll_freshness(read_snapshots(spark, data_dir))
+
+
+def poll_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaps of more than 24 hours between consecutive polls of a location."""
+    return q.poll_gaps(read_snapshots(spark, data_dir))
+
+
+def top_polled_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 most polled locations and their share of polls."""
+    return q.top_polled_locations(read_snapshots(spark, data_dir))
+
+
+def description_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw and normalised spelling variants of condition descriptions per id."""
+    return q.description_variants(read_snapshots(spark, data_dir))
+
+
+def approx_top_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Condition descriptions holding at least 1% of forecast-hour entries."""
+    return q.approx_top_conditions(read_snapshots(spark, data_dir))
+
+
+def approx_distinct_locations_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct locations polled per day."""
+    return q.approx_distinct_locations_daily(read_snapshots(spark, data_dir))
+
+
+def approx_temp_quantiles_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate temperature percentiles per state."""
+    return q.approx_temp_quantiles_by_state(read_snapshots(spark, data_dir), read_places(spark, data_dir))
+
+
+def current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current-conditions blocks of every distinct snapshot, labelled."""
+    return q.current_conditions(read_snapshots(spark, data_dir), read_places(spark, data_dir))
+
+
+def hourly_weather_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weather entries of the first 24 forecast hours of distinct snapshots."""
+    return q.hourly_weather_conditions(read_snapshots(spark, data_dir))
+
+
+def current_temp_first_present(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First available current temperature per distinct snapshot."""
+    return q.current_temp_first_present(read_snapshots(spark, data_dir))
+
+
+def leaf_path_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every flattened leaf path with presence and non-null counts."""
+    return q.leaf_path_profile(read_snapshots(spark, data_dir))
+
+
+def flatten_snapshots_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct snapshots in the wide layout, one column per leaf path."""
+    return q.flatten_snapshots_wide(read_snapshots(spark, data_dir))

@@ -8,12 +8,18 @@ fraction of the rows.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Ship this module's code with each task, so Python workers need not have the
+# package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def normalize_text(s: str | None) -> str | None:
     """NFC, trimmed, inner white-space runs collapsed to one space, lower case."""
