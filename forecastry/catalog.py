@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from forecastry.plans import forecast as fc
+from forecastry.plans import landing as ld
 from forecastry.plans import latest as lt
 from forecastry.plans import observations as ob
 from forecastry.plans import outlook as ol
 from forecastry.plans import quality as q
-from forecastry.sources.tables import read_places, read_snapshots
+from forecastry.sources.tables import read_cloud_lines, read_places, read_snapshots
 
 
 def hourly_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -236,3 +237,39 @@ def leaf_path_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def flatten_snapshots_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct snapshots in the wide layout, one column per leaf path."""
     return q.flatten_snapshots_wide(read_snapshots(spark, data_dir))
+
+
+def cloud_hourly_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cloud job, hourly table from landed JSON lines."""
+    return ld.cloud_hourly_forecast(read_cloud_lines(spark, data_dir), read_places(spark, data_dir))
+
+
+def cloud_daily_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cloud job, daily table from landed JSON lines."""
+    return ld.cloud_daily_forecast(read_cloud_lines(spark, data_dir), read_places(spark, data_dir))
+
+
+def combined_hourly_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly forecasts of both landing layouts with their source."""
+    return ld.combined_hourly_forecast(read_snapshots(spark, data_dir), read_cloud_lines(spark, data_dir),
+                                       read_places(spark, data_dir))
+
+
+def quarantine_cloud_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed lines that are not exactly one cloud-layout record, with the reason."""
+    return ld.quarantine_cloud_lines(read_cloud_lines(spark, data_dir))
+
+
+def landing_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily landing report: files, lines, blank, valid, quarantined, re-delivered."""
+    return ld.landing_daily_summary(read_cloud_lines(spark, data_dir))
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed records that arrived more than six hours after their poll."""
+    return ld.late_arrivals(read_cloud_lines(spark, data_dir))
+
+
+def number_form_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole-number and decimal forms per hourly field in landed JSON."""
+    return ld.number_form_audit(read_cloud_lines(spark, data_dir))
