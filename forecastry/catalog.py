@@ -11,11 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from forecastry.plans import forecast as fc
+from forecastry.plans import jobs
 from forecastry.plans import landing as ld
 from forecastry.plans import latest as lt
 from forecastry.plans import observations as ob
 from forecastry.plans import outlook as ol
 from forecastry.plans import quality as q
+from forecastry.storage import run_folder
 from forecastry.sources.tables import read_cloud_lines, read_places, read_snapshots
 
 
@@ -40,8 +42,34 @@ def daily_forecast_padded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both local tables from one shared input, with a grain column."""
-    return fc.forecast_tables(read_snapshots(spark, data_dir), read_places(spark, data_dir))
+    """Whole local job: both tables written from one shared input, read back with a grain column."""
+    result = jobs.run_local_job(spark, read_snapshots(spark, data_dir), read_places(spark, data_dir),
+                                run_folder(spark, "forecast_tables"))
+    return jobs.read_local_outputs(spark, result)
+
+
+def forecast_output_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count and stored partition count (200 rows per partition) of both local tables."""
+    result = jobs.run_local_job(spark, read_snapshots(spark, data_dir), read_places(spark, data_dir),
+                                run_folder(spark, "forecast_output_stats"))
+    return result.stats_frame(spark)
+
+
+def publish_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole cloud job over the landed lines: gzip CSV tables and quarantine, rows read back."""
+    result = jobs.publish_forecasts(spark, read_cloud_lines(spark, data_dir), read_places(spark, data_dir),
+                                    run_folder(spark, "publish_forecasts"))
+    return jobs.read_published(spark, result)
+
+
+def export_places_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place lookup written as gzip CSV with a header and read back unchanged."""
+    return jobs.export_places_csv(spark, read_places(spark, data_dir), run_folder(spark, "export_places_csv"))
+
+
+def places_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places with id below 100, the comparison pushed into the source scan."""
+    return jobs.places_below_id(read_places(spark, data_dir), 100)
 
 
 def latest_hourly_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
