@@ -17,15 +17,17 @@ from pyspark.sql import functions as F
 
 
 def latest_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
-                  payload: Sequence[str], extra_aggs: Sequence[Column] = ()) -> DataFrame:
+                  payload: Sequence[str], extra_aggs: Sequence[Column] = (), keep: str = "last") -> DataFrame:
     """One row per ``keys``: the payload of the row with the greatest ``order`` tuple.
 
-    Remaining ties are broken by the payload fields themselves, in order, so
-    the result is deterministic whatever the arrival order.
+    ``keep="first"`` takes the least tuple instead. Remaining ties are broken
+    by the payload fields themselves, in order, so the result is deterministic
+    whatever the arrival order.
     """
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     ordering = F.struct(*[c.alias(f"__o{i}") for i, c in enumerate(order_cols)],
                         *[F.col(p).alias(p) for p in payload])
-    best = df.groupBy(*keys).agg(F.max(ordering).alias("__best"), *extra_aggs)
+    pick = F.min if keep == "first" else F.max
+    best = df.groupBy(*keys).agg(pick(ordering).alias("__best"), *extra_aggs)
     extras = [c for c in best.columns if c not in keys and c != "__best"]
     return best.select(*keys, *[F.col("__best")[p].alias(p) for p in payload], *extras)
