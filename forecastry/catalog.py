@@ -17,6 +17,7 @@ from forecastry.plans import latest as lt
 from forecastry.plans import observations as ob
 from forecastry.plans import outlook as ol
 from forecastry.plans import quality as q
+from forecastry.plans import spatial as sp
 from forecastry.storage import run_folder
 from forecastry.sources.tables import read_cloud_lines, read_places, read_snapshots
 
@@ -301,3 +302,13 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 def number_form_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole-number and decimal forms per hourly field in landed JSON."""
     return ld.number_form_audit(read_cloud_lines(spark, data_dir))
+
+
+def heat_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected regions of hot one-degree cells per day."""
+    return sp.heat_regions(read_snapshots(spark, data_dir))
+
+
+def nearest_place_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each polled coordinate pair matched to the nearest place within 0.001 degrees."""
+    return sp.nearest_place_match(read_snapshots(spark, data_dir), read_places(spark, data_dir))
