@@ -14,6 +14,7 @@ from forecastry.plans import forecast as fc
 from forecastry.plans import jobs
 from forecastry.plans import landing as ld
 from forecastry.plans import latest as lt
+from forecastry.plans import models
 from forecastry.plans import observations as ob
 from forecastry.plans import outlook as ol
 from forecastry.plans import quality as q
@@ -312,3 +313,18 @@ def heat_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_place_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each polled coordinate pair matched to the nearest place within 0.001 degrees."""
     return sp.nearest_place_match(read_snapshots(spark, data_dir), read_places(spark, data_dir))
+
+
+def climate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Locations grouped by observed climate (k-means on per-location summaries)."""
+    return models.climate_clusters(read_snapshots(spark, data_dir))
+
+
+def rain_occurrence_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of observed rain for every forecast hour, from a logistic regression."""
+    return models.rain_occurrence_classifier(read_snapshots(spark, data_dir))
+
+
+def next_day_max_temp_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next-day maximum temperature per location from its observed day, by linear regression."""
+    return models.next_day_max_temp_model(read_snapshots(spark, data_dir))
