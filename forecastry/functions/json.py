@@ -37,8 +37,45 @@ def strip_line(body: Column) -> Column:
 def parse_single_value(text: Column) -> Column:
     """The variant of ``text`` when it holds exactly one JSON value, else null."""
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    items = wrapped.try_cast(VARIANT_ARRAY)
-    return F.when(F.array_size(items) == 1, F.get(items, 0))
+    first = F.try_variant_get(wrapped, "$[0]", "variant")
+    second = F.try_variant_get(wrapped, "$[1]", "variant")
+    return F.when(first.isNotNull() & second.isNull(), first)
+
+
+# A JSON object key: a string without escapes followed by a colon. A string
+# value is never followed by a colon, so this never matches inside values.
+KEY_PATTERN = r'"([^"\\]*)"\s*:'
+
+
+def field_names(dtype: T.DataType) -> set[str]:
+    """Every struct field name anywhere in a type."""
+    if isinstance(dtype, T.StructType):
+        out = set()
+        for f in dtype.fields:
+            out |= {f.name} | field_names(f.dataType)
+        return out
+    if isinstance(dtype, T.ArrayType):
+        return field_names(dtype.elementType)
+    return set()
+
+
+def has_miscased_key(text: Column, dtype: T.DataType) -> Column:
+    """True when some key of the JSON text equals a declared field name only when case is ignored."""
+    names = sorted(field_names(dtype))
+    canonical = F.create_map(*[x for n in names for x in (F.lit(n.lower()), F.lit(n))])
+    keys = F.regexp_extract_all(text, F.lit(KEY_PATTERN), 1)
+    return F.exists(keys, lambda k: F.coalesce(F.try_element_at(canonical, F.lower(k)) != k, F.lit(False)))
+
+
+def json_to(text: Column, single: Column, dtype: T.StructType) -> Column:
+    """Typed record of a JSON object, keys matching ignoring case.
+
+    Lines whose keys all have their declared spelling take Spark's direct
+    typed JSON reader; only the rare line with other key case goes through
+    the variant walk of :func:`variant_to`.
+    """
+    return F.when(has_miscased_key(text, dtype), variant_to(single, dtype)).otherwise(
+        F.from_json(text, dtype))
 
 
 def ci_get(obj: Column, key: str) -> Column:

@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Ship this module's code with each task, so Python workers need not have the
 # package installed.
@@ -28,7 +29,7 @@ def normalize_text(s: str | None) -> str | None:
     return " ".join(unicodedata.normalize("NFC", s).split()).lower()
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _normalize_series(text: pd.Series) -> pd.Series:
     return text.map(lambda s: normalize_text(s) if isinstance(s, str) else None)
 

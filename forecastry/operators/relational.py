@@ -73,6 +73,17 @@ def join_places(df: DataFrame, places: DataFrame, columns: Sequence[str], how: s
     return joined.drop("__plat", "__plng")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over the cluster's task slots when the input has fewer partitions.
+
+    A few large files give a few input splits; CPU-heavy per-row work (JSON
+    parsing) would then run in only that many tasks. Inputs that already have
+    enough partitions are left as they are, so at scale this adds no shuffle.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
+
+
 def drop_duplicates(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
     """Whole-row (or subset) distinct; nested arrays compare in order, null equals null."""
     return df.dropDuplicates(list(subset)) if subset else df.dropDuplicates()

@@ -10,12 +10,13 @@ then casts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecastry import schemas
-from forecastry.functions.json import as_object, ci_get, parse_single_value, strip_line, variant_to
+from forecastry.functions.json import as_object, ci_get, json_to, parse_single_value, strip_line
 from forecastry.operators.columns import apply_mapping
+from forecastry.operators.relational import spread
 
 QUARANTINE_REASONS = ("not_json", "multiple_objects", "wrong_layout")
 
@@ -29,28 +30,37 @@ CLOUD_TO_FORECAST = [
 ]
 
 
+def materialize(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns computed exactly once per row.
+
+    The optimizer may copy an aliased expression into every filter and
+    projection that uses it. Producing the values from a one-row generator
+    stops that: later filters and projections refer to the generator's output
+    and cannot be pushed below it, so an expensive parse is never repeated.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))))
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Every input column plus ``text`` (trimmed body), ``status``, ``variant`` and ``record``.
 
-    The parse is materialised in its own projection, and Catalyst keeps
-    expensive expressions from being inlined twice, so each line is parsed once
-    (plus once more only for lines that are not a single JSON value).
+    Each line is parsed once into a variant (plus once more only for lines
+    that are not a single JSON value, to tell trailing text from broken text).
     """
     cloud = schemas.ddl_schema(schemas.CLOUD_DDL)
-    with_text = lines.withColumn("text", strip_line(F.col("body")))
-    parsed = with_text.withColumn("__single", parse_single_value(F.col("text")))
-    top = as_object(F.col("__single"))
-    future = as_object(ci_get(top, "future"))
+    with_text = materialize(lines if lines.isStreaming else spread(lines), text=strip_line(F.col("body")))
+    parsed = materialize(with_text, variant=parse_single_value(F.col("text")))
+    future = as_object(ci_get(as_object(F.col("variant")), "future"))
     status = (
         F.when(F.col("text") == "", F.lit("blank"))
-        .when(F.col("__single").isNotNull() & future.isNotNull(), F.lit("valid"))
-        .when(F.col("__single").isNotNull(), F.lit("wrong_layout"))
+        .when(F.col("variant").isNotNull() & future.isNotNull(), F.lit("valid"))
+        .when(F.col("variant").isNotNull(), F.lit("wrong_layout"))
         .when(F.try_parse_json(F.col("text")).isNotNull(), F.lit("multiple_objects"))
         .otherwise(F.lit("not_json"))
     )
-    classified = parsed.withColumn("status", status)
-    record = F.when(F.col("status") == "valid", variant_to(F.col("__single"), cloud))
-    return classified.withColumn("record", record).withColumnRenamed("__single", "variant")
+    classified = materialize(parsed, status=status)
+    record = F.when(F.col("status") == "valid", json_to(F.col("text"), F.col("variant"), cloud))
+    return classified.withColumn("record", record)
 
 
 def valid_records(lines: DataFrame) -> DataFrame:
