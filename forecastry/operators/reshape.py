@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from forecastry.functions.time import epoch_to_iso
-from forecastry.operators.columns import qcol
+from forecastry.operators.columns import qcol, sanitize_name
 
 HOURLY_ITEM_FIELDS = ["uvi", "wind_speed", "wind_gust", "humidity", "dew_point", "clouds", "pop"]
 DAILY_TEMP_FIELDS = [("temp_day", "day"), ("temp_eve", "eve"), ("temp_max", "max"),
@@ -113,35 +113,46 @@ def array_lengths(df: DataFrame) -> dict[str, int]:
     return {p: max(int(row[f"l{i}"] or 0), 0) for i, p in enumerate(paths)}
 
 
-def _leaves(col: Column, dtype: T.DataType, name: str, path: str, lengths: dict[str, int],
-            out: list[Column], max_columns: int) -> None:
+def _sql_name(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _leaves(expr: str | None, dtype: T.DataType, name: str, path: str, lengths: dict[str, int],
+            out: list[tuple[str, str]], max_columns: int) -> None:
+    """Collect (dotted name, SQL expression) for every leaf; arrays read with ``get`` (null when short)."""
     if isinstance(dtype, T.StructType):
         for f in dtype.fields:
             sub_name = f"{name}.{f.name}" if name else f.name
             sub_path = f"{path}.{f.name}" if path else f.name
-            sub_col = col.getField(f.name) if col is not None else qcol(f.name)
-            _leaves(sub_col, f.dataType, sub_name, sub_path, lengths, out, max_columns)
+            sub_expr = _sql_name(f.name) if expr is None else f"{expr}.{_sql_name(f.name)}"
+            _leaves(sub_expr, f.dataType, sub_name, sub_path, lengths, out, max_columns)
     elif isinstance(dtype, T.ArrayType):
         for i in range(lengths.get(path, 0)):
-            _leaves(F.get(col, i), dtype.elementType, f"{name}[{i}]", path + "[]", lengths, out, max_columns)
+            _leaves(f"get({expr}, {i})", dtype.elementType, f"{name}[{i}]", path + "[]", lengths, out, max_columns)
     else:
-        out.append(col.alias(name))
+        out.append((name, expr))
         if len(out) > max_columns:
             raise ValueError(f"flattening would give more than {max_columns} columns")
 
 
 def flatten_nested(df: DataFrame, array_lengths_by_path: dict[str, int] | None = None,
-                   max_columns: int = 5000) -> DataFrame:
+                   max_columns: int = 5000, underscore_names: bool = False) -> DataFrame:
     """One row per record and one column per leaf, named like ``a.b[0].c``.
 
     Array positions up to the greatest length seen (or the given lengths) get
     their own columns; a null struct or a short array gives null leaves, so
-    the row count never changes and the types are kept.
+    the row count never changes and the types are kept. ``underscore_names``
+    names the columns like ``a_b_0_c`` in the same projection. The projection
+    is handed to Spark as SQL text in one call, which keeps planning thousands
+    of columns fast.
     """
     lengths = array_lengths(df) if array_lengths_by_path is None else array_lengths_by_path
-    cols: list[Column] = []
-    _leaves(None, df.schema, "", "", lengths, cols, max_columns)
-    return df.select(*cols)
+    leaves: list[tuple[str, str]] = []
+    _leaves(None, df.schema, "", "", lengths, leaves, max_columns)
+    names = [sanitize_name(n) if underscore_names else n for n, _ in leaves]
+    if len(set(names)) != len(names):
+        raise ValueError("leaf names collide after renaming")
+    return df.selectExpr(*[f"{e} AS {_sql_name(n)}" for n, (_, e) in zip(names, leaves)])
 
 
 def unpivot_indexed(df: DataFrame, keys: Sequence[str], prefix: str, fields: Sequence[str],

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from forecastry.functions.time import epoch_to_date, epoch_to_iso
 from forecastry.plans import latest as lt
 from forecastry.plans.observations import forecast_items
+from forecastry.storage import shared_root
 
 SEED = 42
 
@@ -33,6 +34,18 @@ def _split(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.withColumn("held_out", F.pmod(F.xxhash64(*keys), F.lit(10)) < HELD_OUT_TENTHS)
 
 
+def _training_input(df: DataFrame) -> DataFrame:
+    """Checkpoint model input to the shared folder.
+
+    Estimators pass over their input many times (imputer, scaler, every
+    optimiser iteration); the checkpoint computes the features once and cuts
+    the lineage, so a lost executor reloads a block instead of recomputing
+    the feature pipeline.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def location_climate(snapshots: DataFrame) -> DataFrame:
     """Per location: mean and spread of observed temperature, mean humidity, wind and rain."""
     obs = lt.observed(snapshots)
@@ -47,7 +60,7 @@ CLIMATE_FEATURES = ["temp_mean", "temp_sd", "humidity_mean", "wind_mean", "rain_
 
 def climate_clusters(snapshots: DataFrame, k: int = 6) -> DataFrame:
     """Locations grouped by observed climate with k-means on standardised summaries."""
-    feats = location_climate(snapshots)
+    feats = _training_input(location_climate(snapshots))
     imputed = [f"{c}_f" for c in CLIMATE_FEATURES]
     pipeline = Pipeline(stages=[
         Imputer(inputCols=CLIMATE_FEATURES, outputCols=imputed, strategy="mean"),
@@ -70,7 +83,8 @@ def rain_occurrence_classifier(snapshots: DataFrame) -> DataFrame:
         *[F.col(c).cast("double").alias(c) for c in ("f_humidity", "f_clouds")], "f_dew_point", "f_wind_speed")
     outcome = lt.observed(snapshots).select("lat", "lng", "dt_epoch",
                                             (F.col("rain") > 0).cast("double").alias("label"))
-    data = _split(feats.join(outcome, ["lat", "lng", "dt_epoch"], "inner"), ["lat", "lng", "dt_epoch"])
+    data = _training_input(_split(feats.join(outcome, ["lat", "lng", "dt_epoch"], "inner"),
+                                  ["lat", "lng", "dt_epoch"]))
     imputed = [f"{c}_f" for c in RAIN_FEATURES]
     pipeline = Pipeline(stages=[
         Imputer(inputCols=RAIN_FEATURES, outputCols=imputed, strategy="mean"),
@@ -96,8 +110,8 @@ def next_day_max_temp_model(snapshots: DataFrame) -> DataFrame:
         F.avg("humidity").cast("double").alias("humidity_mean"), F.avg("wind_speed").alias("wind_mean"),
         F.sum("rain").alias("rain_total"), F.count("*").cast("double").alias("hours"))
     nxt = days.select("lat", "lng", F.date_sub("date", 1).alias("date"), F.col("temp_max").alias("label"))
-    data = _split(days.join(nxt, ["lat", "lng", "date"], "inner").where(F.col("label").isNotNull()),
-                  ["lat", "lng", "date"])
+    data = _training_input(_split(days.join(nxt, ["lat", "lng", "date"], "inner")
+                                  .where(F.col("label").isNotNull()), ["lat", "lng", "date"]))
     imputed = [f"{c}_f" for c in DAY_FEATURES]
     pipeline = Pipeline(stages=[
         Imputer(inputCols=DAY_FEATURES, outputCols=imputed, strategy="mean"),
