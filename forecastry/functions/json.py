@@ -109,26 +109,6 @@ def variant_to(v: Column, dtype: T.DataType) -> Column:
     return v.try_cast(dtype)
 
 
-def classify_line(body: Column) -> tuple[Column, Column]:
-    """(status, record) for one landed line.
-
-    ``status`` is one of blank, not_json, multiple_objects, wrong_layout, valid.
-    ``record`` is the top-level object as ``map<string, variant>`` for valid lines.
-    """
-    text = strip_line(body)
-    single = parse_single_value(text)
-    top = as_object(single)
-    future = as_object(ci_get(top, "future"))
-    status = (
-        F.when(text == "", F.lit("blank"))
-        .when(single.isNotNull() & future.isNotNull(), F.lit("valid"))
-        .when(single.isNotNull(), F.lit("wrong_layout"))
-        .when(F.try_parse_json(text).isNotNull(), F.lit("multiple_objects"))
-        .otherwise(F.lit("not_json"))
-    )
-    return status, top
-
-
 def is_whole_number(v: Column) -> Column:
     """True when a variant number was written without fraction or exponent."""
     return F.schema_of_variant(v).isin("BIGINT", "INT", "SMALLINT", "TINYINT")

@@ -53,11 +53,6 @@ def iso_to_epoch(text: ColumnLike) -> Column:
     return F.unix_micros(iso_to_timestamp(text)) / F.lit(1_000_000.0)
 
 
-def iso_text_to_epoch(text: ColumnLike) -> Column:
-    """Inverse of :func:`epoch_to_iso` for text written by it: whole epoch seconds."""
-    return F.unix_seconds(iso_to_timestamp(text))
-
-
 def timestamp_to_date(ts: ColumnLike) -> Column:
     """UTC calendar date of a timestamp instant, whatever the session zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / F.lit(SECONDS_PER_DAY)).cast("int"))

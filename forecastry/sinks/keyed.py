@@ -42,6 +42,8 @@ class KeyedTable:
         self.payload = [c for c in self.columns if c not in self.keys]
 
     def _versions(self) -> DataFrame | None:
+        if "://" not in self.root and not self.root.startswith("file:") and not os.path.isdir(self.root):
+            return None
         try:
             return self.spark.read.parquet(self.root)
         except AnalysisException:
