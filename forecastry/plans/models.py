@@ -9,7 +9,7 @@ the same however often a partition is recomputed.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
@@ -73,6 +73,21 @@ def climate_clusters(snapshots: DataFrame, k: int = 6) -> DataFrame:
                                          "hours", *CLIMATE_FEATURES)
 
 
+def _linear_margin(features: str, coefficients, intercept: float) -> F.Column:
+    """intercept + coefficients . features, as a column expression over the assembled vector.
+
+    Scoring with the fitted numbers keeps the work inside whole-stage codegen
+    and keeps the fitted estimator (and its training summary, which refers to
+    the session) out of every task closure.
+    """
+    values = vector_to_array(F.col(features))
+    terms = [values[i] * F.lit(float(w)) for i, w in enumerate(coefficients.toArray()) if w != 0.0]
+    margin = F.lit(float(intercept))
+    for term in terms:
+        margin = margin + term
+    return margin
+
+
 RAIN_FEATURES = ["lead", "f_pop", "f_rain", "f_temp", "f_humidity", "f_clouds", "f_dew_point", "f_wind_speed"]
 
 
@@ -93,9 +108,11 @@ def rain_occurrence_classifier(snapshots: DataFrame) -> DataFrame:
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.0),
     ])
     model = pipeline.fit(data.where(~F.col("held_out")))
-    scored = model.transform(data)
+    logistic = model.stages[-1]
+    scored = PipelineModel(model.stages[:-1]).transform(data)
+    margin = _linear_margin("features", logistic.coefficients, logistic.intercept)
     return scored.select("lat", "lng", epoch_to_iso("dt_epoch").alias("dt"), F.col("lead").cast("int").alias("lead"),
-                         vector_to_array("probability")[1].alias("rain_probability"),
+                         (F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))).alias("rain_probability"),
                          (F.col("label") > 0).alias("observed_rain"), "held_out")
 
 
@@ -119,6 +136,9 @@ def next_day_max_temp_model(snapshots: DataFrame) -> DataFrame:
         LinearRegression(featuresCol="features", labelCol="label", regParam=0.0),
     ])
     model = pipeline.fit(data.where(~F.col("held_out")))
-    return model.transform(data).select(
+    linear = model.stages[-1]
+    scored = PipelineModel(model.stages[:-1]).transform(data)
+    return scored.select(
         "lat", "lng", "date", F.col("temp_max").alias("today_max"), F.col("label").alias("next_day_max"),
-        F.col("prediction").alias("predicted_next_day_max"), "held_out")
+        _linear_margin("features", linear.coefficients, linear.intercept).alias("predicted_next_day_max"),
+        "held_out")

@@ -178,6 +178,24 @@ def test_rain_classifier_beats_chance_on_held_out_rows(spark, mid_dir):
     assert wins / (len(pos) * len(neg)) > 0.6
 
 
+def test_linear_margin_scores_like_the_fitted_models(spark):
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.linalg import Vectors
+    from pyspark.ml.regression import LinearRegression
+
+    rows = [(Vectors.dense([float(i % 7), float(i % 3) - 1.0, 0.0]), float(i % 7 + (i % 3) > 4)) for i in range(60)]
+    data = spark.createDataFrame(rows, ["features", "label"])
+    logistic = LogisticRegression(maxIter=30).fit(data)
+    got = data.select((1.0 / (1.0 + F.exp(-models._linear_margin("features", logistic.coefficients,
+                                                                  logistic.intercept)))).alias("p"))
+    want = [r.probability[1] for r in logistic.transform(data).select("probability").collect()]
+    assert [r.p for r in got.collect()] == pytest.approx(want, rel=1e-9, abs=1e-12)
+    linear = LinearRegression().fit(data)
+    got = data.select(models._linear_margin("features", linear.coefficients, linear.intercept).alias("y"))
+    want = [r.prediction for r in linear.transform(data).select("prediction").collect()]
+    assert [r.y for r in got.collect()] == pytest.approx(want, rel=1e-9, abs=1e-9)
+
+
 def test_next_day_regression_beats_mean_on_held_out_rows(spark, mid_dir):
     rows = models.next_day_max_temp_model(read_snapshots(spark, mid_dir)).collect()
     train = [r.next_day_max for r in rows if not r.held_out]
