@@ -16,11 +16,12 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecastry.functions.time import epoch_to_iso, iso_to_timestamp
-from forecastry.operators.relational import drop_duplicates
+from forecastry.operators.relational import spread
 from forecastry.plans import latest as lt
 from forecastry.sinks.keyed import KeyedTable
 
@@ -40,7 +41,8 @@ def forecast_table(spark: SparkSession, root: str) -> KeyedTable:
 
 def merge_forecasts(table: KeyedTable, snapshots: DataFrame) -> int:
     """Merge one load of snapshots into the forecast table; returns the version written."""
-    polls = snapshots.where(F.col("lat").isNotNull() & F.col("lng").isNotNull() & F.col("lastChecked").isNotNull())
+    polls = spread(snapshots.where(F.col("lat").isNotNull() & F.col("lng").isNotNull()
+                                   & F.col("lastChecked").isNotNull()))
     items = polls.select("lat", "lng", F.col("lastChecked").alias("issued"),
                          F.posexplode("forecast.hourly").alias("pos", "it")).where(F.col("it.dt").isNotNull())
     rows = items.select(
@@ -65,18 +67,32 @@ class ObservationTable:
                                         ["lat", "lng", "dt", "snapshot"], [], CONTRIBUTIONS_DDL)
 
     def merge(self, snapshots: DataFrame) -> None:
-        """Merge one load of snapshots (any order, repeats allowed)."""
-        distinct = drop_duplicates(snapshots).where(F.col("lat").isNotNull() & F.col("lng").isNotNull())
-        fingerprinted = distinct.select(
+        """Merge one load of snapshots (any order, repeats allowed).
+
+        Repeated snapshots need no shuffle of their own: winners are a
+        maximum, and contributions are distinct by (key, fingerprint).
+        """
+        located = spread(snapshots.where(F.col("lat").isNotNull() & F.col("lng").isNotNull()))
+        # Fingerprint in its own projection: expressions beside a generator
+        # are evaluated per generated row, which would hash each snapshot once
+        # per history hour.
+        fingerprinted = located.select(
             "lat", "lng", F.unix_micros(iso_to_timestamp("lastChecked")).alias("ts_us"),
             F.sha2(F.to_json(F.struct(*[F.col(c) for c in snapshots.columns])), 256).alias("snapshot"),
-            F.explode("history.hourly").alias("it")).where(F.col("it.dt").isNotNull())
+            F.col("history.hourly").alias("hourly")
+        ).select("lat", "lng", "ts_us", "snapshot", F.explode("hourly").alias("it")).where(F.col("it.dt").isNotNull())
         rows = fingerprinted.select(
             "lat", "lng", epoch_to_iso("it.dt").alias("dt"), "ts_us", "snapshot",
             *[F.col(f"it.{f}").alias(f) for f in lt.OBSERVED_PAYLOAD if f != "rain"],
             F.coalesce(F.col("it.rain.1h"), F.lit(0.0)).alias("rain"))
-        self.winners.merge(rows)
-        self.contributions.merge(rows.select("lat", "lng", "dt", "snapshot").distinct())
+        # Both tables take the same rows; keep them for the merge so each
+        # snapshot is serialised and hashed once per load.
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            self.winners.merge(rows)
+            self.contributions.merge(rows.select("lat", "lng", "dt", "snapshot").distinct())
+        finally:
+            rows.unpersist()
 
     def read(self) -> DataFrame:
         """The observation table in published form."""
