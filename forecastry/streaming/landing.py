@@ -17,6 +17,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -91,18 +92,20 @@ def publish_incremental(spark: SparkSession, lines: DataFrame, places: DataFrame
     deduped = _dedup_keys(parse_lines(lines)).dropDuplicates(["mapped", "line_key"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        bad = batch.where(F.col("status").isin(*QUARANTINE_REASONS)).select(
-            "path", "line_no", "landed_at", F.col("status").alias("reason"))
-        sink_parquet(bad, os.path.join(out_dir, "quarantine", f"batch={batch_id}"), mode="overwrite")
-        records = batch.where(F.col("status") == "valid").select("mapped.*")
-        prepared = label_places(fc.narrow_forecast(records), places).cache()
+        # Three sinks read the batch: keep it so its lines are parsed once.
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            bad = batch.where(F.col("status").isin(*QUARANTINE_REASONS)).select(
+                "path", "line_no", "landed_at", F.col("status").alias("reason"))
+            sink_parquet(bad, os.path.join(out_dir, "quarantine", f"batch={batch_id}"), mode="overwrite")
+            records = batch.where(F.col("status") == "valid").select("mapped.*")
+            prepared = label_places(fc.narrow_forecast(records), places)
             sink_csv_gzip(fc.hourly_table(prepared), os.path.join(out_dir, "hourly", f"batch={batch_id}"),
                           mode="overwrite")
             sink_csv_gzip(fc.daily_table(prepared), os.path.join(out_dir, "daily", f"batch={batch_id}"),
                           mode="overwrite")
         finally:
-            prepared.unpersist()
+            batch.unpersist()
 
     run_until_done(deduped, checkpoint, write_batch)
 
