@@ -57,6 +57,23 @@ def read_forecasts(table: KeyedTable) -> DataFrame:
     return table.read().select(*lt.LATEST_HOURLY_COLUMNS)
 
 
+def observation_rows(snapshots: DataFrame) -> DataFrame:
+    """One row per observed history hour of each located snapshot, with the snapshot's fingerprint."""
+    located = spread(snapshots.where(F.col("lat").isNotNull() & F.col("lng").isNotNull()))
+    # Fingerprint in its own projection: expressions beside a generator are
+    # evaluated per generated row, which would hash each snapshot once per
+    # history hour.
+    fingerprinted = located.select(
+        "lat", "lng", F.unix_micros(iso_to_timestamp("lastChecked")).alias("ts_us"),
+        F.sha2(F.to_json(F.struct(*[F.col(c) for c in snapshots.columns])), 256).alias("snapshot"),
+        F.col("history.hourly").alias("hourly")
+    ).select("lat", "lng", "ts_us", "snapshot", F.explode("hourly").alias("it")).where(F.col("it.dt").isNotNull())
+    return fingerprinted.select(
+        "lat", "lng", epoch_to_iso("it.dt").alias("dt"), "ts_us", "snapshot",
+        *[F.col(f"it.{f}").alias(f) for f in lt.OBSERVED_PAYLOAD if f != "rain"],
+        F.coalesce(F.col("it.rain.1h"), F.lit(0.0)).alias("rain"))
+
+
 class ObservationTable:
     """Keyed observation table plus the contributions that give ``polls``."""
 
@@ -72,19 +89,7 @@ class ObservationTable:
         Repeated snapshots need no shuffle of their own: winners are a
         maximum, and contributions are distinct by (key, fingerprint).
         """
-        located = spread(snapshots.where(F.col("lat").isNotNull() & F.col("lng").isNotNull()))
-        # Fingerprint in its own projection: expressions beside a generator
-        # are evaluated per generated row, which would hash each snapshot once
-        # per history hour.
-        fingerprinted = located.select(
-            "lat", "lng", F.unix_micros(iso_to_timestamp("lastChecked")).alias("ts_us"),
-            F.sha2(F.to_json(F.struct(*[F.col(c) for c in snapshots.columns])), 256).alias("snapshot"),
-            F.col("history.hourly").alias("hourly")
-        ).select("lat", "lng", "ts_us", "snapshot", F.explode("hourly").alias("it")).where(F.col("it.dt").isNotNull())
-        rows = fingerprinted.select(
-            "lat", "lng", epoch_to_iso("it.dt").alias("dt"), "ts_us", "snapshot",
-            *[F.col(f"it.{f}").alias(f) for f in lt.OBSERVED_PAYLOAD if f != "rain"],
-            F.coalesce(F.col("it.rain.1h"), F.lit(0.0)).alias("rain"))
+        rows = observation_rows(snapshots)
         # Both tables take the same rows; keep them for the merge so each
         # snapshot is serialised and hashed once per load.
         rows = rows.persist(StorageLevel.MEMORY_AND_DISK)

@@ -178,6 +178,16 @@ def test_rain_classifier_beats_chance_on_held_out_rows(spark, mid_dir):
     assert wins / (len(pos) * len(neg)) > 0.6
 
 
+def test_snapshot_fingerprint_is_hashed_below_the_explode(spark, small_dir, capsys):
+    upserts.observation_rows(read_snapshots(spark, small_dir)).explain(mode="extended")
+    plan = capsys.readouterr().out
+    optimized = plan.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0].splitlines()
+    generate = next(i for i, line in enumerate(optimized) if "Generate" in line)
+    hashed = [i for i, line in enumerate(optimized) if "sha2(" in line]
+    # Tree lines below the Generate are its input: the hash runs once per snapshot there.
+    assert hashed and all(i > generate for i in hashed)
+
+
 def test_linear_margin_scores_like_the_fitted_models(spark):
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.linalg import Vectors
