@@ -49,19 +49,21 @@ class KeyedTable:
         except AnalysisException:
             return None
 
-    def current_version(self) -> int:
-        """The greatest committed version number, 0 when the table is empty."""
-        df = self._versions()
+    @staticmethod
+    def _latest(df: DataFrame | None) -> int:
         if df is None:
             return 0
-        top = df.agg(F.max("version")).first()[0]
-        return int(top or 0)
+        return int(df.agg(F.max("version")).first()[0] or 0)
+
+    def current_version(self) -> int:
+        """The greatest committed version number, 0 when the table is empty."""
+        return self._latest(self._versions())
 
     def read(self) -> DataFrame:
         """The table as of its latest version."""
         df = self._versions()
-        version = self.current_version()
-        if df is None or version == 0:
+        version = self._latest(df)
+        if version == 0:
             return self.spark.createDataFrame([], self.schema)
         return df.where(F.col("version") == version).select(*self.columns)
 
