@@ -1,43 +1,65 @@
-"""Connected components of a graph held as DataFrames.
-
-Min-label propagation with pointer jumping: every node starts labelled with
-itself; each round a node takes the least label among itself and its
-neighbours, then the label of its label. A component of diameter d settles in
-about log2(d) rounds rather than d. Labels are checkpointed each round (to the
-session's checkpoint folder) so the lineage stays short and a lost executor
-only recomputes one round.
+"""Connected components of a graph held as a DataFrame of edges.
+
+Contraction: each round every label hooks onto the least label next to it in
+an order drawn anew by hashing, jumps to its parent's parent, and the edges are
+rewritten between the new labels. Edges inside one label vanish. In a drawn
+order chains of hooks are short whatever the shape of the graph, so the labels
+left shrink by a constant factor per round and a path of thousands of nodes
+settles in about ten rounds. Rounds go on until no edge is left; then each
+component takes its least node as label.
+
+Each round is checkpointed to the session's shared checkpoint folder, so the
+lineage stays short and a lost executor repeats one step.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecastry.storage import shared_root
 
-def connected_components(nodes: DataFrame, edges: DataFrame, group: Sequence[str], node: str,
-                         max_rounds: int = 64) -> DataFrame:
-    """Label every node with the least node of its component.
 
-    ``nodes`` has ``group`` columns and a comparable ``node`` column (a struct
-    or number); ``edges`` has ``group``, ``src`` and ``dst`` (both node values,
-    in both directions). Components never cross groups. Returns ``group``,
-    ``node`` and ``label``.
+def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """Label every node that has an edge with the least node of its component.
+
+    ``a`` and ``b`` name the two ends of an edge: any orderable type, one row
+    per edge in either direction. Repeats, loops and null ends are harmless.
+    Returns ``node`` and ``label``; nodes without an edge to another node are
+    not in it, so callers left-join it and keep such nodes as their own label.
     """
-    group = list(group)
-    labels = nodes.select(*group, F.col(node).alias("node"), F.col(node).alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        neighbour = edges.join(labels.withColumnRenamed("node", "dst"), [*group, "dst"]) \
-            .groupBy(*group, F.col("src").alias("node")).agg(F.min("label").alias("nbr"))
-        stepped = labels.join(neighbour, [*group, "node"], "left") \
-            .select(*group, "node", F.least("label", F.coalesce("nbr", "label")).alias("label"))
-        parent = stepped.select(*group, F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = stepped.join(parent, [*group, "label"], "left") \
-            .select(*group, "node", F.least("label", F.coalesce("grand", "label")).alias("label")).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), [*group, "node"]) \
-            .where(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+    shared_root(edges.sparkSession)
+    edges = _tidy(edges.select(F.col(a).alias("a"), F.col(b).alias("b"))).checkpoint()
+    steps = []
+    while not edges.isEmpty():
+        both = edges.select(F.col("a").alias("node"), F.col("b").alias("other")).union(
+            edges.select(F.col("b").alias("node"), F.col("a").alias("other")))
+        hooks = both.groupBy("node").agg(F.min(_drawn("other", len(steps))).alias("least")).select(
+            "node", F.least(_drawn("node", len(steps)), "least")["id"].alias("parent")).checkpoint()
+        parents = hooks.select(F.col("node").alias("parent"), F.col("parent").alias("label"))
+        step = hooks.join(parents, "parent").select("node", "label").checkpoint()
+        steps.append(step)
+        edges = _tidy(edges.join(_renamed(step, "a"), "a").join(_renamed(step, "b"), "b")
+                      .select(F.col("a_label").alias("a"), F.col("b_label").alias("b"))).checkpoint()
+    if not steps:
+        return edges.select(F.col("a").alias("node"), F.col("b").alias("label"))
+    labels = steps[0]
+    for step in steps[1:]:
+        later = step.select(F.col("node").alias("label"), F.col("label").alias("later"))
+        labels = labels.join(later, "label", "left").select("node", F.coalesce("later", "label").alias("label"))
+    least = labels.groupBy("label").agg(F.least(F.min("node"), "label").alias("least"))
+    return labels.join(least, "label").select("node", F.col("least").alias("label"))
+
+
+def _drawn(node: str, seed: int) -> Column:
+    """A node with its place in the order drawn for one round."""
+    return F.struct(F.xxhash64(F.lit(seed), node).alias("place"), F.col(node).alias("id"))
+
+
+def _tidy(edges: DataFrame) -> DataFrame:
+    return edges.where(F.col("a") != F.col("b")).select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def _renamed(step: DataFrame, end: str) -> DataFrame:
+    return step.select(F.col("node").alias(end), F.col("label").alias(f"{end}_label"))

@@ -15,24 +15,26 @@ from forecastry.plans import latest as lt
 from forecastry.plans.outlook import hot_cells
 from forecastry.storage import shared_root
 
-NEIGHBOURS = [(1, 0), (-1, 0), (0, 1), (0, -1)]
+# Of the four edge neighbours two suffice: an edge joins its cells both ways.
+NEIGHBOURS = [(1, 0), (0, 1)]
 
 
 def heat_regions(snapshots: DataFrame, threshold: float = 30.0) -> DataFrame:
     """Hot cells per UTC date, each with its connected region (edge neighbours) and its size."""
     shared_root(snapshots.sparkSession)
-    cells = hot_cells(snapshots, threshold).select("date", F.struct("cell_lat", "cell_lng").alias("cell")).checkpoint()
+    node = F.struct("date", "cell_lat", "cell_lng")
+    cells = hot_cells(snapshots, threshold).select(node.alias("node")).checkpoint()
     offsets = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a, b in NEIGHBOURS])
-    candidates = cells.select("date", F.col("cell").alias("src"), F.explode(offsets).alias("o")).select(
-        "date", "src", F.struct((F.col("src.cell_lat") + F.col("o.a")).alias("cell_lat"),
-                                (F.col("src.cell_lng") + F.col("o.b")).alias("cell_lng")).alias("dst"))
-    edges = candidates.join(cells.withColumnRenamed("cell", "dst"), ["date", "dst"]).select("date", "src", "dst")
-    labels = connected_components(cells, edges, ["date"], "cell")
-    sizes = labels.groupBy("date", "label").agg(F.count("*").alias("region_cells"))
-    out = labels.join(sizes, ["date", "label"])
-    return out.select("date", F.col("node.cell_lat").alias("cell_lat"), F.col("node.cell_lng").alias("cell_lng"),
-                      F.col("label.cell_lat").alias("region_lat"), F.col("label.cell_lng").alias("region_lng"),
-                      "region_cells")
+    edges = cells.select("node", F.explode(offsets).alias("o")).select("node", F.struct(
+        F.col("node.date").alias("date"), (F.col("node.cell_lat") + F.col("o.a")).alias("cell_lat"),
+        (F.col("node.cell_lng") + F.col("o.b")).alias("cell_lng")).alias("other")) \
+        .join(cells.withColumnRenamed("node", "other"), "other")
+    regions = cells.join(connected_components(edges, "node", "other"), "node", "left").select(
+        "node", F.coalesce("label", "node").alias("label"))
+    sizes = regions.groupBy("label").agg(F.count("*").alias("region_cells"))
+    return regions.join(sizes, "label").select(
+        "node.*", F.col("label.cell_lat").alias("region_lat"), F.col("label.cell_lng").alias("region_lng"),
+        "region_cells")
 
 
 def nearest_place_match(snapshots: DataFrame, places: DataFrame, tolerance: float = 0.001) -> DataFrame:

@@ -133,12 +133,11 @@ def test_description_variants_brute_force(spark, odd_dir, odd_snapshots):
 def test_components_match_breadth_first_search(spark):
     # Made-up hot cells on one day: two regions and a diagonal neighbour that is not connected.
     cells = [(0, 0), (0, 1), (1, 1), (5, 5), (6, 6), (2, 1), (2, 2)]
-    nodes = spark.createDataFrame([("d", {"a": a, "b": b}) for a, b in cells], "g string, cell struct<a: int, b: int>")
     edges = spark.createDataFrame(
-        [("d", {"a": a, "b": b}, {"a": c, "b": d}) for a, b in cells for c, d in cells if abs(a - c) + abs(b - d) == 1],
-        "g string, src struct<a: int, b: int>, dst struct<a: int, b: int>")
-    got = {(r.node.a, r.node.b): (r.label.a, r.label.b)
-           for r in connected_components(nodes, edges, ["g"], "cell").collect()}
+        [({"a": a, "b": b}, {"a": c, "b": d}) for a, b in cells for c, d in cells if abs(a - c) + abs(b - d) <= 1],
+        "src struct<a: int, b: int>, dst struct<a: int, b: int>")
+    got = {cell: cell for cell in cells} | {
+        (r.node.a, r.node.b): (r.label.a, r.label.b) for r in connected_components(edges, "src", "dst").collect()}
     want = {}
     for start in cells:
         seen, todo = {start}, deque([start])
@@ -152,6 +151,20 @@ def test_components_match_breadth_first_search(spark):
     assert got == want
 
 
+def test_winding_region_settles_as_one_component(spark):
+    # A made-up arch: two columns of 400 cells joined at the far end, where the least labels meet last.
+    arch = [(i, 0) for i in range(400)] + [(400, 0), (400, 1), (400, 2)] + [(i, 2) for i in range(399, -1, -1)]
+    edges = spark.createDataFrame([({"a": p[0], "b": p[1]}, {"a": q[0], "b": q[1]}) for p, q in zip(arch, arch[1:])],
+                                  "a struct<a: int, b: int>, b struct<a: int, b: int>")
+    labels = connected_components(edges)
+    assert labels.count() == len(arch)
+    assert [tuple(r.label) for r in labels.select("label").distinct().collect()] == [(0, 0)]
+
+
+def test_components_of_no_edges_are_empty(spark):
+    assert connected_components(spark.createDataFrame([(1, 1), (None, 2)], "a long, b long")).count() == 0
+
+
 def test_upserts_do_not_depend_on_load_order(spark, odd_dir, odd_snapshots, scratch_dir):
     indexed = odd_snapshots.select("*", F.col("_metadata.row_index").alias("i"))
     late_first = [indexed.where(F.col("i") % 3 == k).drop("i") for k in (2, 0, 1)]
