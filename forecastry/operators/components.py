@@ -1,12 +1,12 @@
 """Connected components of a graph held as a DataFrame of edges.
 
 Contraction: each round every label hooks onto the least label next to it in
-an order drawn anew by hashing, jumps to its parent's parent, and the edges are
-rewritten between the new labels. Edges inside one label vanish. In a drawn
+the order of their hashes, jumps to its parent's parent, and the edges are
+rewritten between the new labels. Edges inside one label vanish. In a random
 order chains of hooks are short whatever the shape of the graph, so the labels
-left shrink by a constant factor per round and a path of thousands of nodes
-settles in about ten rounds. Rounds go on until no edge is left; then each
-component takes its least node as label.
+left shrink by a constant factor per round: a star settles in two rounds, a path
+of thousands of nodes in about ten. Rounds go on until no edge is left; then
+each component takes its least node as label.
 
 Each round is checkpointed to the session's shared checkpoint folder, so the
 lineage stays short and a lost executor repeats one step.
@@ -34,8 +34,8 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     while not edges.isEmpty():
         both = edges.select(F.col("a").alias("node"), F.col("b").alias("other")).union(
             edges.select(F.col("b").alias("node"), F.col("a").alias("other")))
-        hooks = both.groupBy("node").agg(F.min(_drawn("other", len(steps))).alias("least")).select(
-            "node", F.least(_drawn("node", len(steps)), "least")["id"].alias("parent")).checkpoint()
+        hooks = both.groupBy("node").agg(F.min(_drawn("other")).alias("least")).select(
+            "node", F.least(_drawn("node"), "least")["id"].alias("parent")).checkpoint()
         parents = hooks.select(F.col("node").alias("parent"), F.col("parent").alias("label"))
         step = hooks.join(parents, "parent").select("node", "label").checkpoint()
         steps.append(step)
@@ -43,17 +43,18 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
                       .select(F.col("a_label").alias("a"), F.col("b_label").alias("b"))).checkpoint()
     if not steps:
         return edges.select(F.col("a").alias("node"), F.col("b").alias("label"))
-    labels = steps[0]
-    for step in steps[1:]:
-        later = step.select(F.col("node").alias("label"), F.col("label").alias("later"))
-        labels = labels.join(later, "label", "left").select("node", F.coalesce("later", "label").alias("label"))
+    labels = steps.pop()
+    while steps:  # from the last round back, each a short plan of its own
+        later = labels.select(F.col("node").alias("label"), F.col("label").alias("later"))
+        labels = steps.pop().join(later, "label", "left").select(
+            "node", F.coalesce("later", "label").alias("label")).checkpoint()
     least = labels.groupBy("label").agg(F.least(F.min("node"), "label").alias("least"))
     return labels.join(least, "label").select("node", F.col("least").alias("label"))
 
 
-def _drawn(node: str, seed: int) -> Column:
-    """A node with its place in the order drawn for one round."""
-    return F.struct(F.xxhash64(F.lit(seed), node).alias("place"), F.col(node).alias("id"))
+def _drawn(node: str) -> Column:
+    """A node behind its place in the random order."""
+    return F.struct(F.xxhash64(node).alias("place"), F.col(node).alias("id"))
 
 
 def _tidy(edges: DataFrame) -> DataFrame:
