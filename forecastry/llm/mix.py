@@ -50,13 +50,12 @@ def targets(sizes: DataFrame, most: float) -> DataFrame:
         "source", "source_size", F.when(F.col("full"), room).otherwise(F.col("shared") * F.col("weight")).alias("target"))
 
 
-def plan_copies(documents: DataFrame, weights: DataFrame, most: float = 3.0) -> DataFrame:
-    """How often each document is taken: doc_id, size, source_size, target, copies, taken.
+def rates(documents: DataFrame, weights: DataFrame, most: float = 3.0) -> DataFrame:
+    """How often the documents of each source are taken: one row per source of both tables.
 
-    ``documents`` needs doc_id, text and source; ``weights`` has one row per
-    source with a positive ``weight``; documents of a source not in it are
-    left out. Null is a source of its own. Null and empty texts have size 0
-    and count once. An empty table gives an empty result.
+    ``weights`` has a positive ``weight`` per source; null is a source of its
+    own. Each document is taken ``whole`` times, and once more if the draw of
+    ``seed`` falls into ``part``.
     """
     shared_root(documents.sparkSession)
     sized = documents.select("doc_id", "source", word_count("text").alias("size")).checkpoint()
@@ -64,26 +63,43 @@ def plan_copies(documents: DataFrame, weights: DataFrame, most: float = 3.0) ->
     aimed = targets(per_source.join(weights, per_source.source.eqNullSafe(weights.source)).select(
         per_source.source, "source_size", "weight"), most)
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(1.0)
-    aimed = aimed.withColumn("whole", F.floor(rate + 1e-12)).withColumn(
-        "part", F.greatest(rate - F.col("whole"), F.lit(0.0)))
-    mixed = sized.join(aimed.withColumnRenamed("source", "aimed"), F.col("source").eqNullSafe(F.col("aimed")))
+    aimed = aimed.withColumn("whole", F.floor(rate + 1e-12)).select(
+        F.col("source").alias("from_source"), "source_size", "target", "whole",
+        F.greatest(rate - F.col("whole"), F.lit(0.0)).alias("part")).checkpoint()
+    tried = sized.join(aimed, F.col("source").eqNullSafe(F.col("from_source"))).groupBy("source").agg(*[
+        F.abs(F.sum(F.col("size") * copies(F.lit(seed))) - F.first("target")).alias(f"off{seed}") for seed in range(SEEDS)])
+    best = F.array_min(F.array(*[F.struct(F.col(f"off{seed}").alias("off"), F.lit(seed).alias("seed")) for seed in range(SEEDS)]))["seed"]
+    return aimed.join(tried.select("source", best.alias("seed")), F.col("source").eqNullSafe(F.col("from_source"))) \
+        .drop("source").checkpoint()
+
+
+def copies(seed: Column, prefix: str = "") -> Column:
+    """How often a document is taken, from its doc_id and the columns of ``rates``, which may have a prefix."""
+    drawn = F.pmod(F.xxhash64(seed, "doc_id"), F.lit(1 << 32)) < F.col(f"{prefix}part") * float(1 << 32)
+    return F.col(f"{prefix}whole") + F.coalesce(drawn, F.lit(False)).cast("long")
+
 
-    def extra(seed: Column) -> Column:
-        return (F.pmod(F.xxhash64(seed, "doc_id"), F.lit(1 << 32)) < F.col("part") * float(1 << 32)).cast("long")
+def plan_copies(documents: DataFrame, weights: DataFrame, most: float = 3.0) -> DataFrame:
+    """How often each document is taken: doc_id, size, source_size, target, copies, taken.
 
-    tried = mixed.groupBy("aimed").agg(*[
-        F.abs(F.sum(F.col("size") * (F.col("whole") + extra(F.lit(seed)))) - F.first("target")).alias(f"off{seed}")
-        for seed in range(SEEDS)])
-    best = tried.select(F.col("aimed").alias("seeded"), F.array_min(F.array(*[
-        F.struct(F.col(f"off{seed}").alias("off"), F.lit(seed).alias("seed")) for seed in range(SEEDS)]))["seed"].alias("seed"))
-    copies = F.col("whole") + extra(F.col("seed"))
-    return mixed.join(best, F.col("aimed").eqNullSafe(F.col("seeded"))).select(
-        "doc_id", "size", "source_size", "target", copies.alias("copies"), (F.col("size") * copies).alias("taken"))
+    ``documents`` needs doc_id, text and source; other columns are ignored, and
+    documents of a source without a weight are left out. No source gets more
+    than ``most`` times its size. Null and empty texts have size 0. An empty
+    table gives an empty result.
+    """
+    return documents.select("doc_id", "source", word_count("text").alias("size")).join(
+        rates(documents, weights, most), F.col("source").eqNullSafe(F.col("from_source"))).select(
+        "doc_id", "size", "source_size", "target", copies(F.col("seed")).alias("copies")).withColumn(
+        "taken", F.col("size") * F.col("copies"))
 
 
 def mix_sources(documents: DataFrame, weights: DataFrame, most: float = 3.0) -> DataFrame:
-    """The mixed corpus: every document repeated as planned, all columns unchanged."""
-    plan = plan_copies(documents, weights, most).where("copies > 0").select("doc_id", "copies")
-    times = F.explode(F.sequence(F.lit(1), F.col("_copies")))
-    return documents.join(plan.withColumnRenamed("copies", "_copies"), "doc_id").select(
-        *[documents[c] for c in documents.columns], times.alias("_copy")).drop("_copy")
+    """The mixed corpus: every document as often as planned, all columns unchanged.
+
+    Only the table of rates, a row per source, is joined to the texts.
+    """
+    planned = rates(documents, weights, most)
+    planned = planned.select(*[F.col(c).alias(f"mix {c}") for c in planned.columns])
+    times = copies(F.col("mix seed"), "mix ")
+    return documents.join(planned, F.col("source").eqNullSafe(F.col("mix from_source"))).where(times > 0).select(
+        *documents.columns, F.explode(F.sequence(F.lit(1), times)).alias("mix copy")).select(*documents.columns)

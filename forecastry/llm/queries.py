@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecastry.llm import bpe, chat, exact_dedup, language, mix, warc
+from forecastry.llm import (bpe, chat, exact_dedup, html_text, language, mix, near_dedup, passage_dedup, vector_dedup,
+                            warc)
 from forecastry.llm.common import read_table
 
 
@@ -16,6 +17,27 @@ def chat_formatting(spark: SparkSession, data_dir: str) -> DataFrame:
     return chat.format_conversations(read_table(spark, data_dir, "conversations"))
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Components of documents that share at least 85% of their three-word shingles, and which one stays."""
+    return near_dedup.similar_texts(read_table(spark, data_dir, "documents"), words=3, percent=85)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document once all passages of 200 bytes that occur again are removed."""
+    return passage_dedup.remove_repeated_passages(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return html_text.extract_text(read_table(spark, data_dir, "pages"))
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and components of vectors with a cosine of at least 0.95."""
+    return vector_dedup.similar_vectors(read_table(spark, data_dir, "embeddings"), 0.95)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix takes whose sources weigh 1, 2, 3 in turn, at most three times over."""
     documents = read_table(spark, data_dir, "documents")
