@@ -106,15 +106,16 @@ def exact_duplicates(documents: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> Da
     Null text equals empty text. Of equal texts the largest doc_id stays. An
     empty table gives an empty result.
     """
+    # Grouped sides of joins are checkpointed: only then can Spark split a join on a very common text.
     shared_root(documents.sparkSession)
     prints = fingerprints(documents, chunk_bytes).checkpoint()
     mark = ["n_bytes", "h1", "h2"]
-    repeated = prints.groupBy(*mark).agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("n")).where("n > 1")
+    repeated = prints.groupBy(*mark).agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("n")).where("n > 1").checkpoint()
     pairs = prints.join(repeated, mark).where("doc_id != keep_id").select("doc_id", "keep_id")
     clashes = differing(documents, pairs, chunk_bytes).select("doc_id", F.lit(True).alias("clash"))
     classed = prints.join(clashes, "doc_id", "left").withColumn(
         "class", F.when(F.col("clash"), F.col("text_sha256")).otherwise(""))
-    sizes = classed.groupBy(*mark, "class").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    sizes = classed.groupBy(*mark, "class").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")).checkpoint()
     return classed.join(sizes, [*mark, "class"]).select(
         "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "text_sha256")
 

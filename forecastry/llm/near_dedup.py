@@ -187,16 +187,17 @@ def similar_texts(documents: DataFrame, words: int = 5, percent: int = 80) -> Da
     smallest doc_id of a component is its id and stays. An empty table gives
     an empty result.
     """
+    # Grouped sides of joins are checkpointed: only then can Spark split a join on a very large bucket.
     shared_root(documents.sparkSession)
     sketched = sketches(documents, words).checkpoint()
     members = sketched.where("n_shingles > 0").groupBy("digest").agg(
         F.min("doc_id").alias("id"), F.first("buckets").alias("buckets"), F.first("signature").alias("signature")).checkpoint()
     placed = members.select("id", F.explode("buckets").alias("bucket"))
-    crowds = placed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    crowds = placed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").checkpoint()
     shared = placed.join(crowds, "bucket").checkpoint()
     company = shared.groupBy("id").agg(F.sum("n").alias("company")).checkpoint()
     heads = shared.join(company, "id").groupBy("bucket").agg(
-        (-F.max(F.struct("company", -F.col("id")))["col2"]).alias("head"))
+        (-F.max(F.struct("company", -F.col("id")))["col2"]).alias("head")).checkpoint()
     to_heads = shared.join(heads, "bucket").where("id != head").select(
         F.least("id", "head").alias("a"), F.greatest("id", "head").alias("b")).distinct()
     sets = shingle_sets(documents.join(company.select(F.col("id").alias("doc_id")), "doc_id"), words).checkpoint()

@@ -189,7 +189,7 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     folder = run_folder(spark, "passages")
     placed = text_blocks(documents)
     pieces = placed.groupBy("piece").agg(
-        F.count("*").alias("times"), F.min("around").alias("one"), F.max("around").alias("two")).where("times > 1")
+        F.count("*").alias("times"), F.min("around").alias("one"), F.max("around").alias("two")).where("times > 1").checkpoint()  # so that Spark can split a join on a very common piece
     placed.join(pieces, "piece").select(
         "doc_id", "start", "n", "behind", F.when(F.col("one") != F.col("two"), F.col("piece")).alias("piece"),
         F.when(F.col("one") != F.col("two"), F.col("around")).alias("around")).write.parquet(f"{folder}/ranked")

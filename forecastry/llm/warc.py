@@ -126,7 +126,7 @@ def revisits(pages: DataFrame) -> DataFrame:
     hashed = pages.select("page_id", F.sha2(F.coalesce("html", F.lit("")), 256).alias("digest"),
                           F.octet_length(F.coalesce("html", F.lit(""))).alias("size"))
     hashed = hashed.where(F.col("size") >= SMALLEST_SHARED).select("page_id", "digest")
-    firsts = hashed.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
+    firsts = hashed.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").checkpoint()
     return hashed.join(firsts, "digest").where("page_id > refers_to").select("page_id", "refers_to")
 
 
