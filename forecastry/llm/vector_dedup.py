@@ -117,8 +117,8 @@ def close_intervals(boxes: DataFrame, n: int, epsilon: float) -> DataFrame:
     for level in range(depth - 1, -1, -1):
         node = F.floor(F.col("place") / FANOUT ** level).cast("long")
         corners = boxes.groupBy(node.alias("node")).agg(
-            F.array(*[F.min(F.col("low")[i]) for i in range(BOX_AXES)]).alias("low"),
-            F.array(*[F.max(F.col("high")[i]) for i in range(BOX_AXES)]).alias("high"))
+            F.array(*[F.min(F.get("low", F.lit(i))) for i in range(BOX_AXES)]).alias("low"),
+            F.array(*[F.max(F.get("high", F.lit(i))) for i in range(BOX_AXES)]).alias("high"))
         child = corners.withColumn("up", F.floor(F.col("node") / FANOUT).cast("long"))
         left = child.select(F.col("up").alias("a"), F.col("node").alias("x"), F.col("low").alias("xl"), F.col("high").alias("xh"))
         right = child.select(F.col("up").alias("b"), F.col("node").alias("y"), F.col("low").alias("yl"), F.col("high").alias("yh"))
