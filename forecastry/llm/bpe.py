@@ -14,8 +14,9 @@ from __future__ import annotations
 import json
 import re
 import unicodedata
+from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice
 from pathlib import Path
 
 import numpy as np
@@ -31,7 +32,9 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 SPLIT = (rf"'(?:[stmd]|re|ve|ll)| ?[{{letters}}]+| ?[{{digits}}]+| ?[^{SPACE}{{letters}}{{digits}}]+"
          rf"|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 #: Words kept per Python worker; beyond it the memory of words starts anew.
-WORDS_KEPT = 1_000_000
+WORDS_KEPT = 500_000
+#: Characters whose words are held at once.
+AT_ONCE = 1 << 20
 
 
 def byte_letters() -> dict[str, int]:
@@ -142,23 +145,48 @@ class Codec:
             self.words[word.decode()] = np.array(found[::-1], "<u4").tobytes()
             before = word
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text, as little-endian unsigned 32-bit integers."""
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        """The ids of each text, as little-endian unsigned 32-bit integers.
+
+        Words are held for about AT_ONCE characters at a time, in long texts too.
+        """
+        held: list[list[str]] = []
+        size = 0
+        for text in texts:
+            if len(text) > AT_ONCE:
+                yield from self.join(held)
+                held, size = [], 0
+                yield b"".join(ids for words in self.pieces(text) for ids in self.join([words]))
+                continue
+            held.append([word for words in self.pieces(text) for word in words])
+            size += len(text)
+            if size > AT_ONCE:
+                yield from self.join(held)
+                held, size = [], 0
+        yield from self.join(held)
+
+    def join(self, pieces: list[list[str]]) -> list[bytes]:
+        """The ids of lists of words; new words are learned first."""
         if len(self.words) > WORDS_KEPT:
             self.words = dict(self.added)
             self.known.clear()
-        pieces = [self.pieces(text) for text in texts]
         self.learn(set(chain.from_iterable(pieces)).difference(self.words))
         return [b"".join(map(self.words.__getitem__, words)) for words in pieces]
 
-    def pieces(self, text: str) -> list[str]:
-        """The words of a text; added tokens stand alone."""
+    def pieces(self, text: str) -> Iterator[list[str]]:
+        """The words of a text in lists of bounded size; added tokens stand alone."""
         wide = len(text.encode("utf-16-le")) > 2 * len(text)
-        split = (self.wide_split if wide else self.split).findall
-        if self.special is None or not self.special.search(text):
-            return split(text)
-        parts = self.special.split(text)  # texts and added tokens in turn
-        return [w for i, part in enumerate(parts) for w in ([part] if i % 2 else split(part))]
+        split = self.wide_split if wide else self.split
+        special = self.special is not None and self.special.search(text)
+        for i, part in enumerate(self.special.split(text) if special else [text]):  # texts and added tokens in turn
+            if i % 2:
+                yield [part]
+            elif len(part) <= AT_ONCE:
+                yield split.findall(part)
+            else:
+                found = (match[0] for match in split.finditer(part))
+                while words := list(islice(found, AT_ONCE // 8)):
+                    yield words
 
     def decode(self, ids: bytes) -> str:
         """The text of ids; bytes that are not UTF-8 become U+FFFD."""
@@ -183,7 +211,7 @@ def encode_texts(documents: DataFrame, vocabulary: str) -> DataFrame:
 
     def run(batch: pa.RecordBatch) -> list:
         texts = [text or "" for text in batch.column("text").to_pylist()]
-        return [batch.column("doc_id"), codec(shared.value).encode(texts)]
+        return [batch.column("doc_id"), list(codec(shared.value).encode(texts))]
 
     return map_batches(documents.select("doc_id", "text"), run, "doc_id long, ids binary")
 
