@@ -14,7 +14,7 @@ from __future__ import annotations
 import json
 import re
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain, islice
 from pathlib import Path
@@ -32,7 +32,7 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 SPLIT = (rf"'(?:[stmd]|re|ve|ll)| ?[{{letters}}]+| ?[{{digits}}]+| ?[^{SPACE}{{letters}}{{digits}}]+"
          rf"|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 #: Words kept per Python worker; beyond it the memory of words starts anew.
-WORDS_KEPT = 500_000
+WORDS_KEPT = 300_000
 #: Characters whose words are held at once.
 AT_ONCE = 1 << 20
 
@@ -51,7 +51,17 @@ def code_points(category: str) -> str:
     return "".join(f"\\u{a:04x}-\\u{b - 1:04x}" for a, b in edges)
 
 
-class Codec:
+def token_bytes(spec: dict) -> list[bytes]:
+    """The bytes of each id of a vocabulary file."""
+    letters, vocab = byte_letters(), spec["model"]["vocab"]
+    added = {t["content"]: t["id"] for t in spec["added_tokens"]}
+    found = [b""] * (max([*vocab.values(), *added.values()]) + 1)
+    for token, i in (vocab | added).items():
+        found[i] = token.encode() if token in added else bytes(letters[c] for c in token)
+    return found
+
+
+class Encoder:
     """One vocabulary file, with the words met so far and their ids."""
 
     def __init__(self, definition: str):
@@ -60,16 +70,11 @@ class Codec:
         if spec["normalizer"] or split.get("type") != "ByteLevel" or split.get("add_prefix_space") \
                 or not split.get("use_regex", True) or spec["model"].get("ignore_merges"):
             raise ValueError("only plain byte-level BPE vocabularies are supported")
-        letters = byte_letters()
-        vocab = spec["model"]["vocab"]
-        added = {t["content"]: t["id"] for t in spec["added_tokens"]}
         if any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in spec["added_tokens"]):
             raise ValueError("added tokens that strip or need word ends are not supported")
-        self.bytes = [b""] * (max([*vocab.values(), *added.values()]) + 1)
-        for token, i in vocab.items():
-            self.bytes[i] = token.encode() if token in added else bytes(letters[c] for c in token)
-        for token, i in added.items():
-            self.bytes[i] = token.encode()
+        vocab = spec["model"]["vocab"]
+        added = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        self.bytes = token_bytes(spec)
         #: Of each token: when it is merged (bytes: -1) and from what. Of each pair: when it merges.
         self.rank = [-1] * len(self.bytes)
         self.parts = [(i, i) for i in range(len(self.bytes))]
@@ -188,15 +193,18 @@ class Codec:
                 while words := list(islice(found, AT_ONCE // 8)):
                     yield words
 
-    def decode(self, ids: bytes) -> str:
-        """The text of ids; bytes that are not UTF-8 become U+FFFD."""
-        return b"".join(map(self.bytes.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
+
+@lru_cache(maxsize=2)
+def encoder(definition: str) -> Encoder:
+    """The encoder of a vocabulary, built once per Python worker."""
+    return Encoder(definition)
 
 
 @lru_cache(maxsize=2)
-def codec(definition: str) -> Codec:
-    """The codec of a vocabulary, built once per Python worker."""
-    return Codec(definition)
+def decoder(definition: str) -> Callable[[bytes], str]:
+    """A function from ids to their text; bytes that are not UTF-8 become U+FFFD."""
+    found = token_bytes(json.loads(definition))
+    return lambda ids: b"".join(map(found.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
 
 
 def encode_texts(documents: DataFrame, vocabulary: str) -> DataFrame:
@@ -211,7 +219,7 @@ def encode_texts(documents: DataFrame, vocabulary: str) -> DataFrame:
 
     def run(batch: pa.RecordBatch) -> list:
         texts = [text or "" for text in batch.column("text").to_pylist()]
-        return [batch.column("doc_id"), list(codec(shared.value).encode(texts))]
+        return [batch.column("doc_id"), list(encoder(shared.value).encode(texts))]
 
     return map_batches(documents.select("doc_id", "text"), run, "doc_id long, ids binary")
 
@@ -222,6 +230,6 @@ def decode_ids(encoded: DataFrame, vocabulary: str) -> DataFrame:
 
     def run(batch: pa.RecordBatch) -> list:
         ids = batch.column("ids")
-        return [batch.column("doc_id"), ids, [codec(shared.value).decode(i or b"") for i in ids.to_pylist()]]
+        return [batch.column("doc_id"), ids, [decoder(shared.value)(i or b"") for i in ids.to_pylist()]]
 
     return map_batches(encoded.select("doc_id", "ids"), run, "doc_id long, ids binary, text string")

@@ -14,6 +14,9 @@ from forecastry.storage import shared_root
 #: White space that separates words, as a Java and Python pattern of what a word is made of.
 WORD = r"[^\x20\x09-\x0D]+"
 
+#: Bytes of input that a function on Arrow batches gets at once; a longer row comes alone.
+AT_ONCE = 8 << 20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One Parquet table of the folder ``data_dir``, all rows."""
@@ -27,20 +30,22 @@ def arrow_schema(schema: str) -> pa.Schema:
 
 
 def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], Sequence | None], schema: str) -> DataFrame:
-    """Apply ``function`` to every non-empty Arrow batch of ``df``, inside Spark's tasks.
+    """Apply ``function`` to the rows of ``df`` inside Spark's tasks, in Arrow batches of about AT_ONCE bytes.
 
-    It returns the columns of ``schema`` in order, each an Arrow array, a NumPy
+    Batches are never empty. The function returns the columns of ``schema`` in order, each an Arrow array, a NumPy
     array or a list, or None for no rows.
     """
     arrow = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = function(batch) if batch.num_rows else None
-            if columns is not None:
-                yield pa.RecordBatch.from_arrays(
-                    [c.cast(f.type) if isinstance(c, pa.Array) else pa.array(c, f.type)
-                     for c, f in zip(columns, arrow)], schema=arrow)
+            rows = max(1, batch.num_rows * AT_ONCE // max(batch.nbytes, AT_ONCE))
+            for start in range(0, batch.num_rows, rows):
+                columns = function(batch.slice(start, rows))
+                if columns is not None:
+                    yield pa.RecordBatch.from_arrays(
+                        [c.cast(f.type) if isinstance(c, pa.Array) else pa.array(c, f.type)
+                         for c, f in zip(columns, arrow)], schema=arrow)
 
     return df.mapInArrow(run, schema)
 
