@@ -20,10 +20,11 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecastry.llm.common import arrow_schema, map_batches, utf8
+from forecastry.llm.common import arrow_schema, map_batches, packed_texts, utf8
 from forecastry.llm.shingles import shingle_set, spread
 from forecastry.operators.components import connected_components
 from forecastry.storage import shared_root
@@ -33,9 +34,9 @@ SIGNATURE = BANDS * BAND_ROWS
 #: Signature values compared between two looks at the posterior.
 BATCH = 25
 MISS = 1e-9
-#: Buckets of up to this many members list their pairs; larger ones are compared in blocks of about BLOCK.
+#: Buckets of up to this many members list their pairs; larger ones are compared in blocks of about BLOCK_BYTES.
 LISTED = 32
-BLOCK = 512
+BLOCK_BYTES = 4 << 20
 #: The hash functions: the i-th adds so many times the upper half of a hash to its lower half.
 TIMES = np.random.default_rng(11).integers(0, 1 << 32, SIGNATURE, np.uint32)
 
@@ -100,12 +101,14 @@ def sketches(documents: DataFrame, words: int) -> DataFrame:
                        "doc_id long, n_shingles long, digest binary, buckets array<long>, signature binary")
 
 
-def shingle_sets(documents: DataFrame, words: int) -> DataFrame:
-    """The packed shingle set of every text: id, shingles."""
+def shingle_sets(packed: DataFrame, words: int) -> DataFrame:
+    """The shingle set of every compressed text: id, shingles."""
     def run(batch: pa.RecordBatch) -> list:
-        return [batch.column("doc_id"), [shingle_set(t, words).tobytes() for t in utf8(batch.column("text"))]]
+        unpacker = zstandard.ZstdDecompressor()
+        return [batch.column("doc_id"), [shingle_set(unpacker.decompress(t), words).tobytes()
+                                         for t in batch.column("packed").to_pylist()]]
 
-    return map_batches(documents.select("doc_id", "text"), run, "id long, shingles binary")
+    return map_batches(packed, run, "id long, shingles binary")
 
 
 def both_ends(pairs: DataFrame, values: DataFrame, column: str) -> DataFrame:
@@ -142,13 +145,12 @@ def compare_within(percent: int):
     schema = arrow_schema("a long, b long")
 
     def run(key: tuple, table: pa.Table) -> pa.Table:
-        bucket, x, y = (k.as_py() for k in key)
-        ids, block = table["id"].to_numpy(), table["block"].to_numpy()
-        buckets = np.array(table["buckets"].to_pylist())
+        _, x, y = (k.as_py() for k in key)
+        ids, block, band = table["id"].to_numpy(), table["block"].to_numpy(), table["band"][0].as_py()
         signatures = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint32).reshape(-1, SIGNATURE)
         sets = [np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()]
         sizes = np.array(list(map(len, sets)))
-        band = int(np.flatnonzero(buckets[0] == bucket)[0])
+        earlier = signatures[:, :band * BAND_ROWS].reshape(len(ids), band, BAND_ROWS)
         _, group = np.unique(table["label"].to_numpy(), return_inverse=True)
         root = list(range(len(ids)))
 
@@ -165,9 +167,8 @@ def compare_within(percent: int):
             if x != y:
                 open_ &= block[others] != block[i]
             others = others[open_]
-            others = others[~(buckets[others, :band] == buckets[i, :band]).any(1)]
-            near = survivors(np.broadcast_to(signatures[i], (len(others), SIGNATURE)), signatures[others], looks)
-            for j in others[near].tolist():
+            near = others[survivors(np.broadcast_to(signatures[i], (len(others), SIGNATURE)), signatures[others], looks)]
+            for j in near[~(earlier[near] == earlier[i]).all(2).any(1)].tolist():
                 one, two = find(int(group[i])), find(int(group[j]))
                 if one != two and alike(sets[i], sets[j], percent):
                     root[one] = two
@@ -191,16 +192,18 @@ def similar_texts(documents: DataFrame, words: int = 5, percent: int = 80) -> Da
     shared_root(documents.sparkSession)
     sketched = sketches(documents, words).checkpoint()
     members = sketched.where("n_shingles > 0").groupBy("digest").agg(
-        F.min("doc_id").alias("id"), F.first("buckets").alias("buckets"), F.first("signature").alias("signature")).checkpoint()
-    placed = members.select("id", F.explode("buckets").alias("bucket"))
-    crowds = placed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").checkpoint()
+        F.min("doc_id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("buckets").alias("buckets"),
+        F.first("signature").alias("signature")).checkpoint()
+    placed = members.select("id", "n_shingles", F.posexplode("buckets").alias("band", "bucket"))
+    crowds = placed.groupBy("bucket").agg(F.count("*").alias("n"), F.sum(
+        8 * F.col("n_shingles") + 4 * SIGNATURE).alias("n_bytes")).where("n > 1").checkpoint()
     shared = placed.join(crowds, "bucket").checkpoint()
     company = shared.groupBy("id").agg(F.sum("n").alias("company")).checkpoint()
     heads = shared.join(company, "id").groupBy("bucket").agg(
         (-F.max(F.struct("company", -F.col("id")))["col2"]).alias("head")).checkpoint()
     to_heads = shared.join(heads, "bucket").where("id != head").select(
         F.least("id", "head").alias("a"), F.greatest("id", "head").alias("b")).distinct()
-    sets = shingle_sets(documents.join(company.select(F.col("id").alias("doc_id")), "doc_id"), words).checkpoint()
+    sets = shingle_sets(packed_texts(documents).join(company.select(F.col("id").alias("doc_id")), "doc_id"), words).checkpoint()
     links = verified(to_heads, members, sets, percent).checkpoint()
 
     labels = connected_components(links).withColumnRenamed("node", "id")
@@ -211,11 +214,11 @@ def similar_texts(documents: DataFrame, words: int = 5, percent: int = 80) -> Da
     listed = few.select("bucket", F.col("id").alias("a"), F.col("label").alias("x")).join(
         few.select("bucket", F.col("id").alias("b"), F.col("label").alias("y")), "bucket") \
         .where("a < b AND x != y").select("a", "b").distinct().join(to_heads, ["a", "b"], "left_anti")
-    blocks = F.ceil(F.col("n") / BLOCK)
+    blocks = F.ceil(F.col("n_bytes") / BLOCK_BYTES)
     many = rest.where(F.col("n") > LISTED).withColumn("block", F.pmod(F.xxhash64("id"), blocks)).select(
         "*", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other")).select(
-        "bucket", "id", "label", "block", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"))
-    joined = many.join(members, "id").join(sets, "id").groupBy("bucket", "x", "y").applyInArrow(
+        "bucket", "band", "id", "label", "block", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"))
+    joined = many.join(members.select("id", "signature"), "id").join(sets, "id").groupBy("bucket", "x", "y").applyInArrow(
         compare_within(percent), "a long, b long")
     more = verified(listed, members, sets, percent).union(joined)
 

@@ -28,7 +28,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecastry.llm.common import arrow_schema, map_batches, utf8
+from forecastry.llm.common import arrow_schema, map_batches, packed_texts, utf8
 from forecastry.llm.shingles import prefix_hashes, run_hashes
 from forecastry.storage import run_folder
 
@@ -78,15 +78,6 @@ def text_blocks(documents: DataFrame) -> DataFrame:
                        "doc_id long, piece long, around long, start int, n int, behind int")
 
 
-def packed_texts(documents: DataFrame) -> DataFrame:
-    """doc_id and the text's bytes, compressed for the way through a shuffle."""
-    def run(batch: pa.RecordBatch) -> list:
-        packer = zstandard.ZstdCompressor(1)
-        return [batch.column("doc_id"), [packer.compress(text) for text in utf8(batch.column("text"))]]
-
-    return map_batches(documents.select("doc_id", "text"), run, "doc_id long, packed binary")
-
-
 def halves(reps: DataFrame, documents: DataFrame) -> DataFrame:
     """Each block's starts in two parts: doc_id, common piece, first start, bytes from there on, and ``known``."""
     def run(batch: pa.RecordBatch) -> list | None:
