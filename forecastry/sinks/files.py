@@ -1,9 +1,8 @@
 """File sinks: gzip CSV with a header, and Parquet, with a cap on rows per file.
 
 CSV text survives a round trip unchanged: surrounding spaces are kept (Spark
-trims them by default), quotes are escaped by doubling and null is an empty
-field. Spark's reader cannot tell a quoted empty field from an empty one, so
-an empty string reads back as null.
+trims them by default), quotes are escaped by doubling, null is an empty field
+and an empty string a quoted one.
 """
 
 from __future__ import annotations
@@ -27,7 +26,8 @@ CSV_READ_OPTIONS = {
     "header": "true",
     "escape": '"',
     "quote": '"',
-    "nullValue": "",
+    # Stands for unquoted empty fields while reading; text can't hold it, so '' and null stay apart.
+    "nullValue": "\x00",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

@@ -4,21 +4,18 @@ Each merge reads the current version, unions the new rows, keeps one row per
 key by a resolution order (``max(struct(order..., payload...))``, the same
 rule as :func:`forecastry.operators.latest.latest_by_key`) and writes the
 result as the next version folder ``version=<n>``. Readers take the greatest
-version that has data files; a merge that dies half-way leaves only Spark's
-uncommitted temporary files, which readers never see, so the table stays
-consistent after a lost executor or driver. Because the resolution is a
+finished version; what a merge that died half-way has left is ignored and
+overwritten by the next one, so the table stays consistent after a lost
+executor or driver. Because the resolution is a
 maximum, merging the same rows again, or merging loads in any order, gives
 the same table.
 """
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from forecastry.operators.latest import latest_by_key
@@ -41,47 +38,31 @@ class KeyedTable:
         self.columns = T.StructType.fromDDL(schema).fieldNames()
         self.payload = [c for c in self.columns if c not in self.keys]
 
-    def _versions(self) -> DataFrame | None:
-        if "://" not in self.root and not self.root.startswith("file:") and not os.path.isdir(self.root):
-            return None
-        try:
-            return self.spark.read.parquet(self.root)
-        except AnalysisException:
-            return None
-
-    @staticmethod
-    def _latest(df: DataFrame | None) -> int:
-        if df is None:
-            return 0
-        return int(df.agg(F.max("version")).first()[0] or 0)
-
     def current_version(self) -> int:
-        """The greatest committed version number, 0 when the table is empty."""
-        return self._latest(self._versions())
+        """The greatest finished version number, 0 when the table is empty.
+
+        Found by listing the success marks that Spark leaves in finished
+        folders, on whatever file system the path belongs to.
+        """
+        marks = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/version=*/_SUCCESS")
+        files = marks.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return max((int(f.getPath().getParent().getName().split("=")[1]) for f in files.globStatus(marks) or ()), default=0)
 
     def read(self) -> DataFrame:
         """The table as of its latest version."""
-        df = self._versions()
-        version = self._latest(df)
+        version = self.current_version()
         if version == 0:
             return self.spark.createDataFrame([], self.schema)
-        return df.where(F.col("version") == version).select(*self.columns)
+        return self.spark.read.schema(self.schema).parquet(f"{self.root}/version={version}")
 
-    def merge(self, rows: DataFrame, version: int | None = None) -> int:
+    def merge(self, rows: DataFrame) -> int:
         """Upsert ``rows`` (with all table columns); returns the version written.
 
-        ``version`` pins the version number (a streaming batch id + 1), so a
-        replayed batch overwrites its own version instead of adding one.
+        Merging the same rows again changes nothing, so a stream may replay a
+        batch or start over with a new checkpoint.
         """
-        current = self.current_version()
-        target = (current + 1) if version is None else version
-        base = None
-        if current > 0:
-            base_version = current if current < target else target - 1
-            if base_version > 0:
-                base = self._versions().where(F.col("version") == base_version).select(*self.columns)
-        incoming = rows.select(*self.columns)
-        union = incoming if base is None else base.unionByName(incoming)
+        target = self.current_version() + 1
+        union = self.read().unionByName(rows.select(*self.columns))
         merged = latest_by_key(union, self.keys, self.order, self.payload, keep=self.keep)
-        merged.write.mode("overwrite").parquet(os.path.join(self.root, f"version={target}"))
+        merged.write.mode("overwrite").parquet(f"{self.root}/version={target}")
         return target

@@ -18,6 +18,7 @@ import os
 from collections.abc import Callable
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -115,10 +116,10 @@ def read_incremental_outputs(spark: SparkSession, out_dir: str) -> DataFrame:
     from forecastry.plans.jobs import DAILY_DDL, HOURLY_DDL
 
     def read(table: str, ddl: str) -> DataFrame:
-        path = os.path.join(out_dir, table)
-        if not os.path.isdir(path) and "://" not in path:
+        try:
+            return read_csv(spark, os.path.join(out_dir, table), ddl).drop("batch")
+        except AnalysisException:  # no batch has been written yet
             return spark.createDataFrame([], ddl)
-        return read_csv(spark, path, ddl).drop("batch")
 
     return fc.combine_tables(read("hourly", HOURLY_DDL), read("daily", DAILY_DDL))
 
@@ -149,7 +150,7 @@ def landing_counts(spark: SparkSession, lines: DataFrame, table_root: str, check
     table = landing_counts_table(spark, table_root)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, version=batch_id + 1)
+        table.merge(batch)
 
     run_until_done(counts, checkpoint, merge, output_mode="update")
     return table
@@ -175,7 +176,7 @@ def distinct_records(spark: SparkSession, lines: DataFrame, table_root: str, che
     table = distinct_records_table(spark, table_root)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, version=batch_id + 1)
+        table.merge(batch)
 
     run_until_done(rows, checkpoint, merge)
     return table
@@ -211,7 +212,7 @@ def latest_forecast_upsert(spark: SparkSession, lines: DataFrame, table_root: st
     table = latest_forecast_table(spark, table_root)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, version=batch_id + 1)
+        table.merge(batch)
 
     run_until_done(cands, checkpoint, merge)
     return table

@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from forecastry.sinks.keyed import KeyedTable
 from forecastry.plans import jobs
 from forecastry.plans import landing as ld
 from forecastry.sources.tables import read_cloud_lines, read_places
@@ -58,15 +59,27 @@ def test_replayed_batch_changes_nothing(spark, odd_dir, odd_lines, cut, scratch_
     before = _rows(table.read())
     last = table.current_version()
     assert last >= 2
-    # Replay: the last batch's rows (here every landed candidate) merged again into the same version.
+    # Replay: the last batch's rows (here every landed candidate) merged again.
     again = st.latest_forecast_table(spark, root)
     rows = table.read().select(*again.columns)
-    again.merge(rows, version=last)
-    assert again.current_version() == last
+    again.merge(rows)
     assert _rows(again.read()) == before
     # A restart with no new file keeps the table as it is.
     st.latest_forecast_upsert(spark, st.landed_lines_stream(spark, landing, 1), root, ck)
     assert _rows(st.latest_forecast_table(spark, root).read()) == before
+    # A new checkpoint starts over on the old table and loses nothing.
+    st.latest_forecast_upsert(spark, st.landed_lines_stream(spark, landing, 1), root, f"{ck}-new")
+    assert _rows(st.latest_forecast_table(spark, root).read()) == before
+
+
+def test_unfinished_versions_are_ignored(spark, scratch_dir):
+    table = KeyedTable(spark, os.path.join(scratch_dir, "table"), ["k"], ["t"], "k int, t int, v string")
+    assert table.merge(spark.createDataFrame([(1, 1, "a"), (2, 1, "b")], table.schema)) == 1
+    spark.createDataFrame([(1, 9, "cut short")], table.schema).write.parquet(f"{table.root}/version=2")
+    os.remove(f"{table.root}/version=2/_SUCCESS")
+    assert table.current_version() == 1
+    assert table.merge(spark.createDataFrame([(2, 2, "c")], table.schema)) == 2
+    assert sorted(map(tuple, table.read().collect())) == [(1, 1, "a"), (2, 2, "c")]
 
 
 def test_stream_results_equal_batch_rules(spark, odd_dir, odd_lines, cut, scratch_dir):
