@@ -14,9 +14,10 @@ A line is classified without leaving the JVM:
   to ``future`` (ignoring case) whose value is an object;
 * ``valid``: everything else.
 
-Wrapping the text in ``[`` and ``]`` and parsing that as one array tells the
-last three apart: a single value gives an array of one element, while a
-second value (or trailing text) makes the wrapped text invalid or longer.
+The text is parsed as an array of itself and a mark: only a single value gives
+exactly these two elements. Text that closes the array early loses the mark.
+VARIANT takes no object with repeated keys, so lines that it refuses are read
+once more by a reader that does; the last of such keys counts.
 """
 
 from __future__ import annotations
@@ -27,6 +28,10 @@ from pyspark.sql import types as T
 
 VARIANT_MAP = "map<string,variant>"
 VARIANT_ARRAY = "array<variant>"
+MARK = "#end of line#"
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+#: Wide enough for whole numbers of 18 digits, however they are written.
+NUMBER = T.DecimalType(19, 1)
 
 
 def strip_line(body: Column) -> Column:
@@ -36,10 +41,25 @@ def strip_line(body: Column) -> Column:
 
 def parse_single_value(text: Column) -> Column:
     """The variant of ``text`` when it holds exactly one JSON value, else null."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    wrapped = F.try_parse_json(_with_mark(text))
     first = F.try_variant_get(wrapped, "$[0]", "variant")
-    second = F.try_variant_get(wrapped, "$[1]", "variant")
-    return F.when(first.isNotNull() & second.isNull(), first)
+    third = F.try_variant_get(wrapped, "$[2]", "variant")
+    return F.when((F.try_variant_get(wrapped, "$[1]", "string") == MARK) & third.isNull(), first)
+
+
+def _with_mark(text: Column) -> Column:
+    return F.concat(F.lit("["), text, F.lit(f',"{MARK}"]'))
+
+
+def is_single_value(text: Column) -> Column:
+    """Whether ``text`` is exactly one JSON value, repeated keys allowed."""
+    parts = F.from_json(_with_mark(text), "array<string>", STRICT)
+    return F.coalesce((F.size(parts) == 2) & (F.get(parts, 1) == MARK), F.lit(False))
+
+
+def leading_object(text: Column) -> Column:
+    """The object that ``text`` begins with as a map of texts, repeated keys allowed; else null."""
+    return F.from_json(text, "map<string,string>", STRICT)
 
 
 # A JSON object key: a string without escapes followed by a colon. A string
@@ -72,10 +92,20 @@ def json_to(text: Column, single: Column, dtype: T.StructType) -> Column:
 
     Lines whose keys all have their declared spelling take Spark's direct
     typed JSON reader; only the rare line with other key case goes through
-    the variant walk of :func:`variant_to`.
+    the variant walk of :func:`variant_to`. Integer fields are read as
+    decimals first, so ``80.0`` counts as 80.
     """
-    return F.when(has_miscased_key(text, dtype), variant_to(single, dtype)).otherwise(
-        F.from_json(text, dtype))
+    return F.when(has_miscased_key(text, dtype) & single.isNotNull(), variant_to(single, dtype)).otherwise(
+        F.from_json(text, with_decimals(dtype)).cast(dtype))
+
+
+def with_decimals(dtype: T.DataType) -> T.DataType:
+    """The type with decimals in place of 64-bit integers."""
+    if isinstance(dtype, T.StructType):
+        return T.StructType([T.StructField(f.name, with_decimals(f.dataType)) for f in dtype.fields])
+    if isinstance(dtype, T.ArrayType):
+        return T.ArrayType(with_decimals(dtype.elementType))
+    return NUMBER if isinstance(dtype, T.LongType) else dtype
 
 
 def ci_get(obj: Column, key: str) -> Column:

@@ -48,11 +48,6 @@ def iso_to_timestamp(text: ColumnLike) -> Column:
     return _col(text).try_cast("timestamp")
 
 
-def iso_to_epoch(text: ColumnLike) -> Column:
-    """ISO-8601 text as fractional epoch seconds; null when unreadable."""
-    return F.unix_micros(iso_to_timestamp(text)) / F.lit(1_000_000.0)
-
-
 def timestamp_to_date(ts: ColumnLike) -> Column:
     """UTC calendar date of a timestamp instant, whatever the session zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / F.lit(SECONDS_PER_DAY)).cast("int"))

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecastry import schemas
-from forecastry.functions.json import as_object, ci_get, json_to, parse_single_value, strip_line
+from forecastry.functions.json import (as_object, ci_get, is_single_value, json_to, leading_object, parse_single_value,
+                                       strip_line)
 from forecastry.operators.columns import apply_mapping
 from forecastry.operators.relational import spread
 
@@ -55,7 +56,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         F.when(F.col("text") == "", F.lit("blank"))
         .when(F.col("variant").isNotNull() & future.isNotNull(), F.lit("valid"))
         .when(F.col("variant").isNotNull(), F.lit("wrong_layout"))
-        .when(F.try_parse_json(F.col("text")).isNotNull(), F.lit("multiple_objects"))
+        .when(is_single_value(F.col("text")), F.when(F.exists(
+            F.map_entries(leading_object(F.col("text"))),
+            lambda e: (F.lower(e["key"]) == "future") & F.coalesce(e["value"].startswith("{"), F.lit(False))),
+            F.lit("valid")).otherwise(F.lit("wrong_layout")))
+        .when(F.try_parse_json(F.col("text")).isNotNull() | leading_object(F.col("text")).isNotNull(),
+              F.lit("multiple_objects"))
         .otherwise(F.lit("not_json"))
     )
     classified = materialize(parsed, status=status)

@@ -188,3 +188,21 @@ def test_reader_numbers_lines_and_keeps_bad_ones(spark, scratch_dir):
         fh.write('{"future": {}}\n\n{"future": \n')
     rows = read_landing_json(spark, os.path.join(scratch_dir, "log")).orderBy("line_no").collect()
     assert [(r.line_no, r.body) for r in rows] == [(1, '{"future": {}}'), (2, ""), (3, '{"future": ')]
+
+
+def test_early_brackets_repeated_keys_and_decimal_whole_numbers(spark):
+    # Made-up lines, some of them deliberately broken.
+    hour = '{"hourlyFuture": [{"dt": 3600.0, "humidity": 80.0, "clouds": 7}]}'
+    cases = [
+        ('{"future": {}}]', "multiple_objects"), ('{"future": {}}] x', "multiple_objects"), ('{"future": {}}, 2', "multiple_objects"),
+        ('{"lat": 1, "lat": 2, "future": {}}', "valid"), ('{"lat": 1, "lat": 2}', "wrong_layout"),
+        ('{"lat": 1, "lat": 2} {"future": {}}', "multiple_objects"), ("{'future': {}}", "not_json"), ('{"future": {}', "not_json"),
+        (f'{{"future": {hour}}}', "valid"), (f'{{"Future": {hour}}}', "valid")]
+    lines = spark.createDataFrame([("a.json", i, None, body) for i, (body, _) in enumerate(cases)],
+                                  "path string, line_no bigint, landed_at timestamp, body string")
+    got = parse_lines(lines).orderBy("line_no").collect()
+    assert [r.status for r in got] == [status for _, status in cases]
+    assert got[3].record.lat == 2.0
+    for row in got[-2:]:
+        hour = row.record.future.hourlyFuture[0]
+        assert (hour.dt, hour.humidity, hour.clouds) == (3600, 80, 7)
