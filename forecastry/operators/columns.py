@@ -54,7 +54,7 @@ def apply_mapping(df: DataFrame, mapping: Sequence[tuple[str, str, str, str]]) -
     for src, _src_type, dst, dst_type in mapping:
         resolved = _field_path(df.schema, src)
         if resolved is None:
-            value = F.lit(None).cast(dst_type if dst_type not in ("array", "struct") else "string")
+            value = F.lit(None).cast({"array": "array<string>", "struct": "string"}.get(dst_type, dst_type))
         else:
             col, _ = resolved
             value = col if dst_type in ("array", "struct") else col.cast(dst_type)
@@ -111,14 +111,16 @@ def resolve_choice(df: DataFrame, keep_int: bool = True) -> DataFrame:
     """Merge the halves of an int-or-double choice: ``x_int`` and ``x_double`` become ``x``.
 
     With ``keep_int=True`` the value is ``coalesce(x_double, double(x_int))`` so
-    whole-number readings are kept; ``keep_int=False`` drops the integer half.
-    Only the trailing suffix is removed.
+    whole-number readings are kept; ``keep_int=False`` drops all ``x_int``.
+    Only the trailing suffix is removed. It is an error if ``x`` exists already.
     """
     cols = df.columns
     doubles = {c[: -len("_double")]: c for c in cols if c.endswith("_double")}
     ints = {c[: -len("_int")]: c for c in cols if c.endswith("_int")}
     out: list[Column] = []
     emitted: set[str] = set()
+    if clash := sorted({*doubles, *ints}.intersection(cols)):
+        raise ValueError(f"columns exist beside their int or double half: {clash[:10]}")
     for c in cols:
         if c.endswith("_double") and c[: -len("_double")] in doubles:
             base = c[: -len("_double")]
@@ -131,10 +133,9 @@ def resolve_choice(df: DataFrame, keep_int: bool = True) -> DataFrame:
             emitted.add(base)
         elif c.endswith("_int") and c[: -len("_int")] in ints:
             base = c[: -len("_int")]
-            if base in doubles or base in emitted:
+            if base in doubles or base in emitted or not keep_int:
                 continue
-            value = qcol(c).cast("double") if keep_int else F.lit(None).cast("double")
-            out.append(value.alias(base))
+            out.append(qcol(c).cast("double").alias(base))
             emitted.add(base)
         else:
             out.append(qcol(c))

@@ -9,66 +9,44 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A lookup is broadcast only when it has at most this many rows (counted, not estimated).
-MAX_BROADCAST_ROWS = 2_000_000
-
 
 def filter_rows(df: DataFrame, condition: Column | str) -> DataFrame:
     """Keep the rows meeting ``condition``; Catalyst pushes it into the scan or database."""
     return df.where(condition)
 
 
-def fits_broadcast(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """True when the lookup has at most ``max_rows`` rows.
-
-    Counts with a ``limit`` so the check itself reads at most ``max_rows + 1``
-    rows, however large the lookup is.
-    """
-    return lookup.limit(max_rows + 1).count() <= max_rows
-
-
 def enrich_left(
     df: DataFrame,
     lookup: DataFrame,
     on: Sequence[str] = ("lat", "lng"),
     columns: Sequence[str] = ("city", "state"),
-    broadcast: bool | None = None,
 ) -> DataFrame:
     """Left outer equi-join adding lookup columns in front of every left column.
 
     Keys must be exactly equal: null never matches, and a key listed k times
-    in the lookup gives k rows. ``broadcast=None`` broadcasts the (narrowed)
-    lookup only when its row count is proven small; otherwise Spark shuffles
-    both sides and AQE splits skewed keys.
+    in the lookup gives k rows. Spark broadcasts the narrowed lookup if its
+    size is below ``spark.sql.autoBroadcastJoinThreshold``; otherwise it
+    shuffles both sides and AQE splits skewed keys.
     """
     on = list(on)
     right = lookup.select(*[F.col(c).alias(f"__key_{c}") for c in on], *columns).where(
         reduce(lambda a, b: a & b, [F.col(f"__key_{c}").isNotNull() for c in on])
     )
-    if broadcast is None:
-        broadcast = fits_broadcast(right)
-    if broadcast:
-        right = F.broadcast(right)
     cond = reduce(lambda a, b: a & b, [df[c] == right[f"__key_{c}"] for c in on])
     joined = df.join(right, cond, "left")
     return joined.select(*[right[c] for c in columns], *[df[c] for c in df.columns])
 
 
-def label_places(df: DataFrame, places: DataFrame, broadcast: bool | None = None) -> DataFrame:
+def label_places(df: DataFrame, places: DataFrame) -> DataFrame:
     """Label rows by exact (lat, lng) with city and state; see :func:`enrich_left`."""
-    return enrich_left(df, places, ("lat", "lng"), ("city", "state"), broadcast)
+    return enrich_left(df, places, ("lat", "lng"), ("city", "state"))
 
 
-def join_places(df: DataFrame, places: DataFrame, columns: Sequence[str], how: str = "inner",
-                broadcast: bool | None = None) -> DataFrame:
+def join_places(df: DataFrame, places: DataFrame, columns: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to every place with exactly equal (lat, lng), adding ``columns`` of the place."""
     right = places.select(F.col("lat").alias("__plat"), F.col("lng").alias("__plng"), *columns).where(
         F.col("__plat").isNotNull() & F.col("__plng").isNotNull()
     )
-    if broadcast is None:
-        broadcast = fits_broadcast(right)
-    if broadcast:
-        right = F.broadcast(right)
     joined = df.join(right, (df["lat"] == right["__plat"]) & (df["lng"] == right["__plng"]), how)
     return joined.drop("__plat", "__plng")
 
@@ -121,9 +99,3 @@ def size_partitions(df: DataFrame, rows_per_partition: int, grow: bool = False,
     if n > current and grow:
         return df.repartition(n)
     return df
-
-
-def output_stats(spark, frames: dict[str, DataFrame]) -> DataFrame:
-    """One row per named frame: its row count and partition count."""
-    rows = [(name, df.count(), df.rdd.getNumPartitions()) for name, df in frames.items()]
-    return spark.createDataFrame(rows, "table_name string, n_rows bigint, n_partitions bigint")

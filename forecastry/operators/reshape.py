@@ -118,7 +118,7 @@ def _sql_name(name: str) -> str:
 
 
 def _leaves(expr: str | None, dtype: T.DataType, name: str, path: str, lengths: dict[str, int],
-            out: list[tuple[str, str]], max_columns: int) -> None:
+            out: list[tuple[str, str]], max_columns: int | None) -> None:
     """Collect (dotted name, SQL expression) for every leaf; arrays read with ``get`` (null when short)."""
     if isinstance(dtype, T.StructType):
         for f in dtype.fields:
@@ -131,18 +131,19 @@ def _leaves(expr: str | None, dtype: T.DataType, name: str, path: str, lengths:
             _leaves(f"get({expr}, {i})", dtype.elementType, f"{name}[{i}]", path + "[]", lengths, out, max_columns)
     else:
         out.append((name, expr))
-        if len(out) > max_columns:
+        if max_columns is not None and len(out) > max_columns:
             raise ValueError(f"flattening would give more than {max_columns} columns")
 
 
 def flatten_nested(df: DataFrame, array_lengths_by_path: dict[str, int] | None = None,
-                   max_columns: int = 5000, underscore_names: bool = False) -> DataFrame:
+                   max_columns: int | None = None, underscore_names: bool = False) -> DataFrame:
     """One row per record and one column per leaf, named like ``a.b[0].c``.
 
     Array positions up to the greatest length seen (or the given lengths) get
     their own columns; a null struct or a short array gives null leaves, so
     the row count never changes and the types are kept. ``underscore_names``
-    names the columns like ``a_b_0_c`` in the same projection. The projection
+    names the columns like ``a_b_0_c`` in the same projection. With
+    ``max_columns``, a wider result is an error. The projection
     is handed to Spark as SQL text in one call, which keeps planning thousands
     of columns fast.
     """

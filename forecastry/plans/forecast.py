@@ -30,14 +30,14 @@ def narrow_forecast(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def prepare_forecast_input(snapshots: DataFrame, places: DataFrame, broadcast: bool | None = None) -> DataFrame:
+def prepare_forecast_input(snapshots: DataFrame, places: DataFrame) -> DataFrame:
     """Distinct snapshots (equal in every column count once), narrowed and labelled.
 
     De-duplication runs on the whole record before narrowing: two polls that
     differ only in history or poll time stay apart.
     """
     distinct = drop_duplicates(snapshots)
-    return label_places(narrow_forecast(distinct), places, broadcast)
+    return label_places(narrow_forecast(distinct), places)
 
 
 def hourly_table(prepared: DataFrame, hours: int = HOURS, pad: bool = False) -> DataFrame:
@@ -66,12 +66,6 @@ def combine_tables(hourly: DataFrame, daily: DataFrame) -> DataFrame:
     return both.select(*schemas.FORECAST_COLUMNS)
 
 
-def forecast_tables(snapshots: DataFrame, places: DataFrame) -> DataFrame:
-    """Hourly and daily rows of one shared, de-duplicated and labelled input."""
-    prepared = prepare_forecast_input(snapshots, places)
-    return combine_tables(hourly_table(prepared), daily_table(prepared))
-
-
 # Reference SQL (DuckDB) for the hourly table over views ``snapshots`` and ``places``.
 HOURLY_FORECAST_SQL = """
 WITH d AS (SELECT DISTINCT * FROM snapshots),

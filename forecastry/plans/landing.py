@@ -17,10 +17,10 @@ from forecastry.plans import forecast as fc
 from forecastry.sources.landing import map_to_forecast, parse_lines, quarantine, valid_records
 
 
-def prepare_cloud_input(lines: DataFrame, places: DataFrame, broadcast: bool | None = None) -> DataFrame:
+def prepare_cloud_input(lines: DataFrame, places: DataFrame) -> DataFrame:
     """Valid records mapped to the forecast layout, de-duplicated on the mapped fields, labelled."""
     mapped = drop_duplicates(map_to_forecast(valid_records(lines)))
-    return label_places(fc.narrow_forecast(mapped), places, broadcast)
+    return label_places(fc.narrow_forecast(mapped), places)
 
 
 def cloud_hourly_forecast(lines: DataFrame, places: DataFrame) -> DataFrame:
@@ -33,12 +33,6 @@ def cloud_daily_forecast(lines: DataFrame, places: DataFrame) -> DataFrame:
     return fc.daily_table(prepare_cloud_input(lines, places))
 
 
-def cloud_forecast_tables(lines: DataFrame, places: DataFrame) -> DataFrame:
-    """Both cloud tables from one shared input, with a grain column."""
-    prepared = prepare_cloud_input(lines, places)
-    return fc.combine_tables(fc.hourly_table(prepared), fc.daily_table(prepared))
-
-
 def combined_hourly_forecast(snapshots: DataFrame, lines: DataFrame, places: DataFrame) -> DataFrame:
     """Hourly rows of both landing layouts, aligned by name, with their source."""
     local = fc.hourly_forecast(snapshots, places).withColumn("source", F.lit("local"))

@@ -83,9 +83,25 @@ def latest_daily_forecast(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def observed(snapshots: DataFrame) -> DataFrame:
+def observed_values(snapshots: DataFrame) -> DataFrame:
     """One observed row per (lat, lng, dt_epoch) from the history series, newest poll winning.
 
+    Repeated snapshots can't change a maximum, so nothing is de-duplicated and
+    only the keys and the history are read.
+    """
+    located = snapshots.where(F.col("lat").isNotNull() & F.col("lng").isNotNull()).select(
+        "lat", "lng", iso_to_timestamp("lastChecked").alias("ts"), F.col("history.hourly").alias("series"))
+    items = located.select("lat", "lng", "ts", F.explode("series").alias("it")).where(F.col("it.dt").isNotNull())
+    cands = items.select(
+        "lat", "lng", F.col("it.dt").alias("dt_epoch"), "ts",
+        *[F.col(f"it.{f}").alias(f) for f in OBSERVED_PAYLOAD if f != "rain"],
+        F.coalesce(F.col("it.rain.1h"), F.lit(0.0)).alias("rain"))
+    return latest_by_key(cands, KEYS, ["ts", "temp"], OBSERVED_PAYLOAD)
+
+
+def observed_with_polls(snapshots: DataFrame) -> DataFrame:
+    """The rows of ``observed_values`` with the number of polls that hold each.
+
     ``polls`` counts distinct snapshots holding the key: snapshots are
     de-duplicated first, and an hour listed twice in one snapshot counts once
     (only its first position carries the poll flag). The winner and the count
@@ -109,7 +125,7 @@ def observed(snapshots: DataFrame) -> DataFrame:
 
 def observed_hourly(snapshots: DataFrame) -> DataFrame:
     """Published observation table, one row per (lat, lng, dt)."""
-    return observed(snapshots).withColumn("dt", epoch_to_iso("dt_epoch")).select(*OBSERVED_COLUMNS)
+    return observed_with_polls(snapshots).withColumn("dt", epoch_to_iso("dt_epoch")).select(*OBSERVED_COLUMNS)
 
 
 _ISO = "strftime(make_timestamp({x} * 1000000), '%Y-%m-%dT%H:%M:%S.000Z')"

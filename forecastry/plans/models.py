@@ -1,7 +1,7 @@
 """Learned models with Spark MLlib: climate clusters, rain occurrence, next-day maximum.
 
 Features are built with DataFrame aggregates; training runs MLlib's
-distributed estimators. Supervised models are fitted on 80% of the rows and
+distributed estimators. Supervised models are fitted on 80% of the rows with an outcome and
 score every row, with ``held_out`` marking the 20% they never saw, so quality
 can be measured on held-out rows. The split hashes each row's key, so it is
 the same however often a partition is recomputed.
@@ -48,7 +48,7 @@ def _training_input(df: DataFrame) -> DataFrame:
 
 def location_climate(snapshots: DataFrame) -> DataFrame:
     """Per location: mean and spread of observed temperature, mean humidity, wind and rain."""
-    obs = lt.observed(snapshots)
+    obs = lt.observed_values(snapshots)
     return obs.groupBy("lat", "lng").agg(
         F.avg("temp").alias("temp_mean"), F.stddev_pop("temp").alias("temp_sd"),
         F.avg("humidity").cast("double").alias("humidity_mean"), F.avg("wind_speed").alias("wind_mean"),
@@ -92,13 +92,17 @@ RAIN_FEATURES = ["lead", "f_pop", "f_rain", "f_temp", "f_humidity", "f_clouds",
 
 
 def rain_occurrence_classifier(snapshots: DataFrame) -> DataFrame:
-    """Logistic-regression probability that rain is observed, for every forecast hour with an observation."""
+    """Logistic-regression probability of rain for every forecast hour, also of hours still to come.
+
+    ``observed_rain`` is null for hours without an observation; those take no
+    part in the fit.
+    """
     feats = forecast_items(snapshots).select(
         "lat", "lng", "dt_epoch", F.col("lead").cast("double").alias("lead"), "f_pop", "f_rain", "f_temp",
         *[F.col(c).cast("double").alias(c) for c in ("f_humidity", "f_clouds")], "f_dew_point", "f_wind_speed")
-    outcome = lt.observed(snapshots).select("lat", "lng", "dt_epoch",
+    outcome = lt.observed_values(snapshots).select("lat", "lng", "dt_epoch",
                                             (F.col("rain") > 0).cast("double").alias("label"))
-    data = _training_input(_split(feats.join(outcome, ["lat", "lng", "dt_epoch"], "inner"),
+    data = _training_input(_split(feats.join(outcome, ["lat", "lng", "dt_epoch"], "left"),
                                   ["lat", "lng", "dt_epoch"]))
     imputed = [f"{c}_f" for c in RAIN_FEATURES]
     pipeline = Pipeline(stages=[
@@ -107,7 +111,7 @@ def rain_occurrence_classifier(snapshots: DataFrame) -> DataFrame:
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.0),
     ])
-    model = pipeline.fit(data.where(~F.col("held_out")))
+    model = pipeline.fit(data.where(~F.col("held_out") & F.col("label").isNotNull()))
     logistic = model.stages[-1]
     scored = PipelineModel(model.stages[:-1]).transform(data)
     margin = _linear_margin("features", logistic.coefficients, logistic.intercept)
@@ -120,22 +124,25 @@ DAY_FEATURES = ["temp_max", "temp_min", "temp_mean", "humidity_mean", "wind_mean
 
 
 def next_day_max_temp_model(snapshots: DataFrame) -> DataFrame:
-    """Linear regression of a location's next-day observed maximum from its observed day."""
-    obs = lt.observed(snapshots).withColumn("date", epoch_to_date("dt_epoch"))
+    """Linear regression of a location's next-day observed maximum from its observed day.
+
+    The last day of each location has a prediction too; its ``next_day_max``
+    is null and takes no part in the fit.
+    """
+    obs = lt.observed_values(snapshots).withColumn("date", epoch_to_date("dt_epoch"))
     days = obs.groupBy("lat", "lng", "date").agg(
         F.max("temp").alias("temp_max"), F.min("temp").alias("temp_min"), F.avg("temp").alias("temp_mean"),
         F.avg("humidity").cast("double").alias("humidity_mean"), F.avg("wind_speed").alias("wind_mean"),
         F.sum("rain").alias("rain_total"), F.count("*").cast("double").alias("hours"))
     nxt = days.select("lat", "lng", F.date_sub("date", 1).alias("date"), F.col("temp_max").alias("label"))
-    data = _training_input(_split(days.join(nxt, ["lat", "lng", "date"], "inner")
-                                  .where(F.col("label").isNotNull()), ["lat", "lng", "date"]))
+    data = _training_input(_split(days.join(nxt, ["lat", "lng", "date"], "left"), ["lat", "lng", "date"]))
     imputed = [f"{c}_f" for c in DAY_FEATURES]
     pipeline = Pipeline(stages=[
         Imputer(inputCols=DAY_FEATURES, outputCols=imputed, strategy="mean"),
         VectorAssembler(inputCols=imputed, outputCol="features"),
         LinearRegression(featuresCol="features", labelCol="label", regParam=0.0),
     ])
-    model = pipeline.fit(data.where(~F.col("held_out")))
+    model = pipeline.fit(data.where(~F.col("held_out") & F.col("label").isNotNull()))
     linear = model.stages[-1]
     scored = PipelineModel(model.stages[:-1]).transform(data)
     return scored.select(

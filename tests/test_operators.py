@@ -6,6 +6,8 @@ import os
 
 from pyspark.sql import types as T
 
+from forecastry.operators.series import interpolate_hourly
+from forecastry.plans.outlook import known_zones
 from forecastry import schemas
 from forecastry.functions import selectors as S
 from forecastry.functions.time import epoch_to_iso
@@ -33,6 +35,20 @@ def test_resolve_choice_keeps_whole_numbers(spark):
     df = spark.createDataFrame([(3, None), (None, 2.5)], "x_int bigint, x_double double")
     assert [r.x for r in columns.resolve_choice(df).collect()] == [3.0, 2.5]
     assert [r.x for r in columns.resolve_choice(df, keep_int=False).collect()] == [None, 2.5]
+    whole = spark.createDataFrame([(1, 2)], "x_int bigint, y bigint")
+    assert columns.resolve_choice(whole, keep_int=False).columns == ["y"]
+
+
+def test_gaps_take_the_next_known_value(spark):
+    rows = [("a", 0, 1.0), ("a", 7200, None), ("a", 14400, 5.0), ("a", 18000, None)]
+    filled = interpolate_hourly(spark.createDataFrame(rows, "k string, t bigint, v double"), ["k"], "t", "v")
+    assert [(r.t, r.v, r.filled) for r in filled.orderBy("t").collect()] == [
+        (0, 1.0, False), (3600, 2.0, True), (7200, 3.0, True), (10800, 4.0, True), (14400, 5.0, False),
+        (18000, None, True)]
+
+
+def test_zone_names_without_a_slash_are_known(spark):
+    assert {"GMT", "Japan", "EST5EDT", "America/New_York"} <= set(known_zones(spark))
 
 
 def test_fill_missing_only_touches_rain(spark):
@@ -61,12 +77,11 @@ def test_sanitize_names_and_collision(spark):
 
 
 def test_coalesce_columns_merge(spark):
-    # The four rows of the column-merge example.
-    df = spark.createDataFrame([("Java", None, None), ("Python", None, "1"), ("Scala", "2", "2.5"),
-                                ("Scala", "3", None)], "_1 string, _2 string, _3 string")
-    out = columns.coalesce_columns(df, S.equals("_2", "_3"), "merged")
-    assert out.columns == ["_1", "merged"]
-    assert [r.merged for r in out.collect()] == [None, "1", "2", "3"]
+    df = spark.createDataFrame([(11, 4.5, None, 9.0), (12, None, None, None), (13, None, 0.0, 7.5)],
+                               "station int, gust_10m double, gust_2m double, gust_model double")
+    out = columns.coalesce_columns(df, S.starts_with("gust_"), "gust")
+    assert out.columns == ["station", "gust"]
+    assert [r.gust for r in out.collect()] == [4.5, None, 0.0]
 
 
 def test_select_and_rename(spark):
@@ -167,9 +182,7 @@ def test_csv_round_trip_keeps_text(spark, scratch_dir):
     path = os.path.join(scratch_dir, "places")
     sink_csv_gzip(df, path, mode="overwrite")
     back = read_csv(spark, path, schemas.PLACES_DDL)
-    # Null is an empty field, so an empty string also reads back as null.
-    expected = [tuple(None if v == "" else v for v in r) for r in rows]
-    assert sorted(tuple(r) for r in back.collect()) == sorted(expected)
+    assert sorted(tuple(r) for r in back.collect()) == rows
     assert any(f.endswith(".csv.gz") for f in os.listdir(path))
 
 

@@ -232,7 +232,7 @@ def test_next_day_regression_beats_mean_on_held_out_rows(spark, mid_dir):
 def test_climate_clusters_cover_every_location(spark, mid_dir, ):
     snaps = read_snapshots(spark, mid_dir)
     out = models.climate_clusters(snaps)
-    n_locations = lt.observed(snaps).select("lat", "lng").distinct().count()
+    n_locations = lt.observed_values(snaps).select("lat", "lng").distinct().count()
     assert out.count() == n_locations
     assert out.select("cluster").distinct().count() > 1
 
