@@ -220,7 +220,10 @@ def test_linear_margin_scores_like_the_fitted_models(spark):
 
 
 def test_next_day_regression_beats_mean_on_held_out_rows(spark, mid_dir):
-    rows = models.next_day_max_temp_model(read_snapshots(spark, mid_dir)).collect()
+    scored = models.next_day_max_temp_model(read_snapshots(spark, mid_dir)).collect()
+    rows = [r for r in scored if r.next_day_max is not None]
+    last_days = [r for r in scored if r.next_day_max is None]
+    assert last_days and all(r.predicted_next_day_max is not None for r in last_days)
     train = [r.next_day_max for r in rows if not r.held_out]
     held = [r for r in rows if r.held_out]
     mean = sum(train) / len(train)
