@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecastry.llm.common import map_batches
+from forecastry.llm.common import map_batches, packed_texts
 from forecastry.storage import shared_root
 
 #: Primes below 2**31 and a base for each: products of residues fit in 64 bits.
@@ -91,8 +91,12 @@ def fingerprints(documents: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFr
 
 
 def differing(documents: DataFrame, pairs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """The doc_id of each pair (doc_id, keep_id) whose texts are not the same bytes, compared chunk by chunk."""
-    bodies = _bodies(documents)
+    """The doc_id of each pair (doc_id, keep_id) whose texts are not the same bytes.
+
+    Texts travel compressed and are compared so, chunk by chunk: their
+    compressed forms are equal exactly if they are.
+    """
+    bodies = packed_texts(documents).withColumnRenamed("packed", "body")
     ours = _chunks(bodies.join(pairs, "doc_id"), chunk_bytes).select("doc_id", "keep_id", "chunk_no", "chunk")
     theirs = _chunks(bodies.join(pairs.select(F.col("keep_id").alias("doc_id")).distinct(), "doc_id"), chunk_bytes)
     theirs = theirs.select(F.col("doc_id").alias("keep_id"), "chunk_no", F.col("chunk").alias("other"))
