@@ -12,7 +12,7 @@ array. Ranks are hashes of the pieces, which Spark groups.
    Those with equal ones are repeated, and one of each group goes on.
 3. 125 bytes. Each half of a block's starts is ranked by the longest piece that
    they have in common.
-4. 200 bytes. Within equal pieces of 125 bytes, single starts are compared.
+4. 200 bytes. Each start of the halves that go on is ranked by its whole passage.
 
 Texts are shuffled compressed, once for step 3 and once to cut the passages out.
 """
@@ -20,7 +20,6 @@ Texts are shuffled compressed, once for step 3 and once to cut the passages out.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +27,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecastry.llm.common import arrow_schema, map_batches, packed_texts, utf8
+from forecastry.llm.common import map_batches, packed_texts, utf8
 from forecastry.llm.shingles import prefix_hashes, run_hashes
 from forecastry.storage import run_folder
 
@@ -104,44 +103,36 @@ def halves(reps: DataFrame, documents: DataFrame) -> DataFrame:
                        "doc_id long, common long, start int, bytes binary, known boolean")
 
 
-def repeated_starts(parts: DataFrame) -> DataFrame:
-    """Runs of starts whose passage occurs again among parts of the same common piece: doc_id, start, n."""
-    def compare(table: pa.Table) -> pa.RecordBatch:
-        data = np.frombuffer(b"".join(table["bytes"].to_pylist()), np.uint8)
-        sizes = np.array([len(b) for b in table["bytes"].to_pylist()])
-        counts = sizes - PASSAGE + 1
-        row = np.repeat(np.arange(len(sizes)), counts)
-        inside = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-        at = np.repeat(np.cumsum(sizes) - sizes, counts) + inside
-        passages = run_hashes(prefix_hashes(data), at, at + PASSAGE)
-        _, which, times = np.unique(passages, return_inverse=True, return_counts=True)
-        known = table["known"].to_numpy()[row]
-        twice = (times > 1) | (np.bincount(which, known) > 0)
-        hit = twice[which] & ~known
-        edge = np.concatenate([[True], row[1:] != row[:-1]])
-        first = np.flatnonzero(hit & (edge | ~np.concatenate([[False], hit[:-1]])))
-        last = np.flatnonzero(hit & np.concatenate([edge[1:] | ~hit[1:], [True]]))
-        start = table["start"].to_numpy()[row[first]] + inside[first]
-        return pa.RecordBatch.from_arrays([pa.array(table["doc_id"].to_numpy()[row[first]], pa.int64()),
-                                           pa.array(start, pa.int32()), pa.array(last - first + 1, pa.int32())], schema=schema)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-        for batch in batches:  # sorted by common piece; the last one may go on in the next batch
-            common = batch.column("common").to_numpy()
-            cut = int(np.searchsorted(common, common[-1])) if len(common) else 0
-            if cut:
-                yield compare(pa.Table.from_batches([*held, batch.slice(0, cut)]))
-                held = []
-            elif held and len(common) and held[-1].column("common")[-1].as_py() != common[0]:
-                yield compare(pa.Table.from_batches(held))
-                held = []
-            held.append(batch.slice(cut))
-        if held:
-            yield compare(pa.Table.from_batches(held))
-
-    schema = arrow_schema("doc_id long, start int, n int")
-    return parts.repartition("common").sortWithinPartitions("common").mapInArrow(run, "doc_id long, start int, n int")
+def single_starts(parts: DataFrame) -> DataFrame:
+    """Every start of the parts with the hash of its passage: passage, doc_id, start, and the part's ``known``."""
+    def run(batch: pa.RecordBatch) -> list:
+        out = [[] for _ in range(4)]
+        for doc_id, first, data, known in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "start", "bytes", "known"))):
+            inside = np.arange(len(data) - PASSAGE + 1)
+            passages = run_hashes(prefix_hashes(np.frombuffer(data, np.uint8)), inside, inside + PASSAGE)
+            for column, value in zip(out, (passages.view(np.int64), np.full(len(inside), doc_id), first + inside,
+                                           np.full(len(inside), known))):
+                column.append(value)
+        return [np.concatenate(column) for column in out]
+
+    return map_batches(parts, run, "passage long, doc_id long, start int, known boolean")
+
+
+def recurring(rows: DataFrame, piece: str, folder: str) -> DataFrame:
+    """The rows whose piece stands in several rows.
+
+    Spark counts before the shuffle, too, and the counts are written below
+    ``folder`` so that it can split the join on a very common piece.
+    """
+    rows.groupBy(piece).agg(F.count("*").alias("times")).where("times > 1").select(piece).write.parquet(f"{folder}/{piece}")
+    return rows.join(rows.sparkSession.read.parquet(f"{folder}/{piece}"), piece)
+
+
+def joined_runs(starts: DataFrame) -> DataFrame:
+    """Neighbouring starts of a text as runs, cut at every 256th byte: doc_id, start, n."""
+    near = starts.groupBy("doc_id", F.expr("start div 256")).agg(F.array_sort(F.collect_set("start")).alias("at"))
+    return near.selectExpr("doc_id", """inline(arrays_zip(array_except(at, transform(at, x -> x + 1)),
+        array_except(at, transform(at, x -> x - 1)))) AS (start, last)""").selectExpr("doc_id", "start", "last - start + 1 AS n")
 
 
 def cut_out(documents: DataFrame, runs: DataFrame) -> DataFrame:
@@ -190,7 +181,9 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     surroundings = open_.groupBy("piece", "around").agg(
         F.count("*").alias("times"), F.min(F.struct("doc_id", "start", "n", "behind")).alias("block")).checkpoint()
     again = open_.join(surroundings.where("times > 1").select("piece", "around"), ["piece", "around"])
-    single = repeated_starts(halves(surroundings.select("block.*", (F.col("times") > 1).alias("known")), documents))
+    halves(surroundings.select("block.*", (F.col("times") > 1).alias("known")), documents).write.parquet(f"{folder}/halves")
+    single_starts(recurring(spark.read.parquet(f"{folder}/halves"), "common", folder)).write.parquet(f"{folder}/starts")
+    single = joined_runs(recurring(spark.read.parquet(f"{folder}/starts"), "passage", folder).where("NOT known"))
     runs = ranked.where("piece IS NULL").select("doc_id", "start", "n").union(
         again.select("doc_id", "start", "n")).union(single)
     return cut_out(documents, runs)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -127,6 +128,21 @@ def test_blocks_cut_by_slices_change_nothing(documents, monkeypatch):
     assert by_id(passage_dedup.remove_repeated_passages(documents)) == whole
 
 
+def test_common_passage_in_many_surroundings_is_counted_by_spark(spark):
+    # Made-up texts: one passage, each time between other words, and a shorter one that is no passage.
+    common, short = "all of this stands in every text; " * 7, "almost long enough " * 10
+    rows = [(i, f"{i * 7919:0>90}{common}{i * 104729:0>90}{short}{i * 31:x>40}") for i in range(1, 400)]
+    result = passage_dedup.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    times = Counter(t[j:j + 200] for _, t in rows for j in range(len(t) - 199))
+    got = by_id(result)
+    for i, text in rows:
+        gone = {k for j in range(len(text) - 199) if times[text[j:j + 200]] > 1 for k in range(j, j + 200)}
+        assert got[i].kept.decode() == "".join(c for k, c in enumerate(text) if k not in gone)
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    dealt = set(re.findall(r"hashpartitioning\((\w+)#", plan))
+    assert "common" not in dealt  # Python never gets all surroundings of one piece in one task
+
+
 def test_mix_comes_near_its_targets(spark, mid_dir):
     docs = spark.read.parquet(f"{mid_dir}/documents.parquet")
     plan = mix.plan_copies(docs, mix.cycling_weights(docs)).checkpoint()
