@@ -1,8 +1,8 @@
-"""Removal of every passage of 200 bytes that occurs more than once, by distributed prefix doubling.
+"""Removal of every passage of 200 bytes that occurs more than once, by hashes of growing pieces.
 
 Every start of a 200-byte string is ranked by growing pieces of that string,
-and starts whose piece is unique drop out, as in the construction of a suffix
-array. Ranks are hashes of the pieces, which Spark groups.
+and starts whose piece is unique drop out. Ranks are hashes of the pieces, which
+Spark groups.
 
 1. 50 bytes. The piece is the one with the least hash in the string, wherever in
    it. Neighbouring starts share it, so they are ranked as one block: about one
