@@ -176,7 +176,12 @@ def identify(documents: DataFrame, model: Model | None) -> DataFrame:
 
 
 def keep_identified(documents: DataFrame, model: Model | None) -> DataFrame:
-    """The rows whose text is in a learned language, all columns unchanged but ``lang``, which is filled in where null."""
+    """The rows whose text is in a learned language, all columns unchanged but ``lang``, which is filled in where null.
+
+    Without a model, the rows whose text has letters, all columns unchanged.
+    """
+    if model is None:
+        return documents.where(F.col("text").rlike(r"\p{L}"))
     found = documents.select("*", predictor(documents.sparkSession, model)("text").alias("language found"))
     lang = F.coalesce("lang", F.col("language found")["lang_pred"]).alias("lang")
     return found.where(F.col("language found")["lang_pred"] != "und").select(

@@ -199,6 +199,14 @@ def test_code_lengths_equal_a_plain_context_walk():
     assert language.code_lengths(model, [b"", text])[1] == pytest.approx(want, rel=1e-4)
 
 
+def test_without_labels_texts_with_letters_are_kept(documents):
+    unlabelled = documents.withColumn("lang", F.lit(None).cast("string"))
+    kept = language.keep_identified(unlabelled, language.fit(unlabelled))
+    assert kept.columns == unlabelled.columns
+    assert {i: r.lang for i, r in by_id(kept).items()} == {
+        r.doc_id: None for r in documents.collect() if any(c.isalpha() for c in r.text or "")}
+
+
 def test_texts_without_letters_have_no_language(documents):
     model = language.fit(documents.withColumn("lang", F.lit("en")))
     got = {i: r.lang_pred for i, r in by_id(language.identify(documents, model)).items()}
