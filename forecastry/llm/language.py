@@ -41,7 +41,10 @@ class Model:
 
 
 def gram_counts(labelled: DataFrame) -> DataFrame:
-    """How often each run of four bytes occurs per language: lang, gram, n."""
+    """How often each run of four bytes occurs per language: lang, gram, n.
+
+    The texts of a language come together, so that there are few partial counts.
+    """
     def run(batch: pa.RecordBatch) -> list | None:
         langs = np.array(batch.column("lang").to_pylist())
         texts = utf8(batch.column("text"))
@@ -55,23 +58,30 @@ def gram_counts(labelled: DataFrame) -> DataFrame:
         return [np.concatenate([np.full(len(g), lang, object) for lang, g, _ in out]),
                 np.concatenate([g for _, g, _ in out]), np.concatenate([n for *_, n in out])]
 
-    return map_batches(labelled.select("lang", "text"), run, "lang string, gram long, n long").groupBy(
+    return map_batches(labelled.select("lang", "text").repartition("lang"), run, "lang string, gram long, n long").groupBy(
         "lang", "gram").agg(F.sum("n").alias("n"))
 
 
+def sample(labelled: DataFrame, texts_per_language: int) -> DataFrame:
+    """About that many distinct texts of each language, or all if there are fewer, drawn by a hash of the text: lang, text."""
+    usable = labelled.select("lang", "text").where("lang IS NOT NULL AND text IS NOT NULL AND text != ''")
+    distinct = usable.select("lang", F.xxhash64("text").alias("mark")).distinct()
+    sizes = {r.lang: r.n for r in distinct.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    if not sizes:
+        return usable.limit(0)
+    share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, texts_per_language / n))])
+    return usable.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) <= share[F.col("lang")] * float(1 << 30)).distinct()
+
+
 def fit(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> Model | None:
     """Learn from rows with text and lang; others are ignored. None if there are no such rows.
 
-    A language with more rows than ``texts_per_language`` is learned from about
-    that many whole texts, drawn by a hash of the text.
+    Copies of a text count once. A language with more texts than
+    ``texts_per_language`` is learned from about that many whole ones.
     """
-    usable = labelled.select("lang", "text").where("lang IS NOT NULL AND text IS NOT NULL AND text != ''")
-    sizes = {r.lang: r.n for r in usable.groupBy("lang").agg(F.count("*").alias("n")).collect()}
-    if not sizes:
+    counts = gram_counts(sample(labelled, texts_per_language)).toArrow()
+    if not counts.num_rows:
         return None
-    share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, texts_per_language / n))])
-    drawn = usable.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) <= share[F.col("lang")] * float(1 << 30))
-    counts = gram_counts(drawn).toArrow()
     return build(np.array(counts["lang"].to_pylist()), counts["gram"].to_numpy(), counts["n"].to_numpy())
 
 

@@ -199,6 +199,16 @@ def test_code_lengths_equal_a_plain_context_walk():
     assert language.code_lengths(model, [b"", text])[1] == pytest.approx(want, rel=1e-4)
 
 
+def test_many_copies_of_a_text_leave_the_others_of_its_language_to_learn_from(spark):
+    # Made-up texts: one stands 20,000 times beside 60 others of its language.
+    rows = [("xx", "zzzz")] * 20_000 + [("xx", f"abba {i}") for i in range(60)] + [("yy", f"cddc {i}") for i in range(60)]
+    model = language.fit(spark.createDataFrame(rows, "lang string, text string"), texts_per_language=100)
+    assert model.languages == ["xx", "yy"]
+    assert language.code_lengths(model, [b"abba abba"]).argmin() == 0
+    drawn = language.sample(spark.createDataFrame(rows, "lang string, text string"), 100)
+    assert sorted(map(tuple, drawn.collect())) == sorted(set(rows))
+
+
 def test_without_labels_texts_with_letters_are_kept(documents):
     unlabelled = documents.withColumn("lang", F.lit(None).cast("string"))
     kept = language.keep_identified(unlabelled, language.fit(unlabelled))
