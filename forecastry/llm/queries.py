@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecastry.llm import (bpe, chat, exact_dedup, html_text, language, mix, near_dedup, passage_dedup, vector_dedup,
-                            warc)
+from forecastry.llm import (bpe, chat, decontaminate, exact_dedup, html_text, language, mix, near_dedup, passage_dedup,
+                            vector_dedup, warc)
 from forecastry.llm.common import read_table
 
 
@@ -75,3 +75,11 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, vocabulary: str | None =
     return bpe.decode_ids(encoded, vocabulary).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that stand in a benchmark item, and a digest of those items' ids."""
+    found = decontaminate.contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    ids = F.array_sort(F.transform("items", lambda i: i.cast("string")))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join(ids, ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
