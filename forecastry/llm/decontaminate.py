@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: What separates words: ASCII signs other than letters and digits.
+SIGNS = "".join(map(chr, [*range(0x00, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]))
 BETWEEN = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 #: Window hashes that are broadcast at once (about 100 MB). Larger sets are looked up part by part.
 HASHES_AT_ONCE = 4_000_000
@@ -23,9 +24,7 @@ HASHES_AT_ONCE = 4_000_000
 def words(text: Column | str) -> Column:
     """The words of a text, A-Z in lower case; null has none."""
     text = F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
-    plain = F.octet_length(text) == F.char_length(text)
-    lower = F.when(plain, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
-    return F.regexp_extract_all(lower, F.lit(f"[^{BETWEEN}]+"), F.lit(0))
+    return F.array_remove(F.split(F.translate(text, ascii_uppercase + SIGNS, ascii_lowercase + " " * len(SIGNS)), " "), "")
 
 
 def windows(benchmark: DataFrame, length: int) -> DataFrame:
@@ -40,35 +39,39 @@ def windows(benchmark: DataFrame, length: int) -> DataFrame:
         "window", F.xxhash64("window").alias("hash"), "items")
 
 
-def find_passages(documents: DataFrame, benchmark: DataFrame, length: int = 10) -> DataFrame:
-    """The stretches of each document that windows of the benchmark cover: doc_id, mark, first, end, items.
+def scan(documents: DataFrame, known: DataFrame, length: int) -> DataFrame:
+    """The places where a window's hash occurs: doc_id, mark, n_words, first, window.
 
-    Words ``first`` (from 1) up to but without ``end`` are covered; stretches
-    that touch or overlap are one. ``mark`` is a hash of the text, so that
-    different texts under one doc_id stay apart. ``items`` lists the items whose
-    windows occur there.
+    Each document also gives one row for itself, with ``first`` 0 and no window.
+    ``mark`` is a hash of the text, so that different texts under one doc_id stay
+    apart. Texts are read once for each part of the hashes that fits a broadcast.
     """
-    known = windows(benchmark, length).checkpoint()
-    lengths = [r[0] for r in known.select(F.size("window")).distinct().collect()]  # at most ``length`` numbers
+    lengths = sorted({length} | {r[0] for r in known.select(F.size("window")).distinct().collect()})  # 1 to ``length``
     hashes = known.select("hash").distinct()
     parts = -(-hashes.count() // HASHES_AT_ONCE) or 1
-
     texts = documents.select("doc_id", F.xxhash64("text").alias("mark"), words("text").alias("words"))
-    starts = texts.where(F.size("words") > 0).select(
-        "*", F.explode(F.sequence(F.lit(1), F.size("words"))).alias("first"))
-    if len(lengths) == 1:
-        starts = starts.select("*", F.lit(lengths[0]).alias("length"))
-    else:
-        starts = starts.select("*", F.explode(F.array(*map(F.lit, lengths)).cast("array<int>")).alias("length"))
-    window = F.slice("words", F.col("first"), F.col("length"))
-    scanned = starts.where(F.col("first") + F.col("length") <= F.size("words") + 1).select(
-        "*", F.xxhash64(window).alias("hash"))
-    hits = reduce(DataFrame.unionAll, [
-        scanned.join(F.broadcast(hashes.where(F.pmod("hash", F.lit(parts)) == part)), "hash", "left_semi")
-        for part in range(parts)])
-    found = hits.select("doc_id", "mark", "first", (F.col("first") + F.col("length")).alias("end"),
-                        window.alias("window")).join(known, "window").drop("window", "hash")
+    starts = texts.select("*", F.explode(F.sequence(F.lit(0), F.size("words"))).alias("first"))
+    starts = starts.select("*", F.explode(F.array(*map(F.lit, lengths))).alias("length")) if lengths[1:] else starts.select(
+        "*", F.lit(length).alias("length"))
+    window = F.slice("words", F.greatest("first", F.lit(1)), F.col("length"))
+    inside = F.col("first").between(1, F.size("words") - F.col("length") + 1)
+    hashed = starts.select("*", F.when(inside, F.xxhash64(window)).alias("seen"))
+    found = [hashed.join(F.broadcast(hashes.where(F.pmod("hash", F.lit(parts)) == part)), F.col("seen") == F.col("hash"), "left")
+             .where(F.col("hash").isNotNull() | (F.lit(part == 0) & (F.col("first") == 0) & (F.col("length") == length)))
+             for part in range(parts)]
+    return reduce(DataFrame.unionAll, found).select(
+        "doc_id", "mark", F.size("words").alias("n_words"), "first", F.when(F.col("first") > 0, window).alias("window")).checkpoint()
+
+
+def stretches(scanned: DataFrame, known: DataFrame) -> DataFrame:
+    """The stretches of each document that windows cover: doc_id, mark, first, end, items.
 
+    Words ``first`` (from 1) up to but without ``end`` are covered; stretches
+    that touch or overlap are one. ``items`` lists the items whose windows occur
+    there. Windows are compared word by word.
+    """
+    found = scanned.where("first > 0").join(known, "window").select(
+        "doc_id", "mark", "first", (F.col("first") + F.size("window")).alias("end"), "items")
     document = Window.partitionBy("doc_id", "mark").orderBy("first")
     reached = F.max("end").over(document.rowsBetween(Window.unboundedPreceding, -1))
     apart = found.select("*", F.coalesce(F.col("first") > reached, F.lit(True)).cast("long").alias("new"))
@@ -77,11 +80,11 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, length: int = 10)
         F.array_distinct(F.flatten(F.collect_set("items"))).alias("items")).drop("stretch")
 
 
-def with_passages(documents: DataFrame, found: DataFrame, *columns: Column) -> DataFrame:
-    """Every document with its stretches added up into ``columns``, null where there are none."""
-    per_text = found.groupBy(F.col("doc_id").alias("found in"), F.col("mark").alias("found mark")).agg(*columns)
-    same = F.col("doc_id").eqNullSafe(F.col("found in")) & (F.xxhash64("text") == F.col("found mark"))
-    return documents.join(per_text, same, "left").drop("found in", "found mark")
+def join_texts(documents: DataFrame, per_text: DataFrame) -> DataFrame:
+    """``documents`` (doc_id, mark and more) with the further columns of ``per_text``, null where it has no row."""
+    found = per_text.withColumnsRenamed({"doc_id": "found in", "mark": "found mark"})
+    same = F.col("doc_id").eqNullSafe(F.col("found in")) & (F.col("mark") == F.col("found mark"))
+    return documents.join(found, same, "left").drop("found in", "found mark")
 
 
 def contamination(documents: DataFrame, benchmark: DataFrame, length: int = 10) -> DataFrame:
@@ -93,32 +96,40 @@ def contamination(documents: DataFrame, benchmark: DataFrame, length: int = 10)
     rows are each reported, other columns are ignored, and an empty benchmark
     gives zeros.
     """
-    rows = documents.select("doc_id", "text")
-    return with_passages(
-        rows, find_passages(rows, benchmark, length), F.sum(F.col("end") - F.col("first")).alias("hit"),
-        F.array_distinct(F.flatten(F.collect_set("items"))).alias("in items")).select(
-        "doc_id", F.size(words("text")).cast("long").alias("n_words"), F.coalesce("hit", F.lit(0)).cast("long").alias("n_hit"),
-        F.coalesce("in items", F.array().cast(f"array<{dict(benchmark.dtypes)['item_id']}>")).alias("items"))
+    known = windows(benchmark, length).checkpoint()
+    scanned = scan(documents, known, length)
+    found = stretches(scanned, known).groupBy("doc_id", "mark").agg(
+        F.sum(F.col("end") - F.col("first")).alias("hit"), F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"))
+    return join_texts(scanned.where("first = 0").select("doc_id", "mark", "n_words"), found).select(
+        "doc_id", F.col("n_words").cast("long").alias("n_words"), F.coalesce("hit", F.lit(0)).cast("long").alias("n_hit"),
+        F.coalesce("items", F.array().cast(f"array<{dict(benchmark.dtypes)['item_id']}>")).alias("items"))
+
+
+def with_stretches(documents: DataFrame, benchmark: DataFrame, length: int) -> DataFrame:
+    """``documents`` with ``mark`` and ``cuts``, the sorted stretches of each text, null where there are none."""
+    known = windows(benchmark, length).checkpoint()
+    cuts = stretches(scan(documents, known, length), known).groupBy("doc_id", "mark").agg(
+        F.array_sort(F.collect_list(F.struct("first", "end"))).alias("cuts"))
+    return join_texts(documents.select("*", F.xxhash64("text").alias("mark")), cuts)
 
 
 def cut_passages(documents: DataFrame, benchmark: DataFrame, length: int = 10) -> DataFrame:
     """All documents and columns, the covered words taken out of ``text`` with the signs before each.
 
-    Texts without a hit are unchanged, null included.
+    Texts without a hit are unchanged, null included. No column may be called ``mark`` or ``cuts``.
     """
-    stretches = F.array_sort(F.collect_list(F.struct("first", "end"))).alias("cut out")
-    found = with_passages(documents, find_passages(documents.select("doc_id", "text"), benchmark, length), stretches)
-    pieces = F.regexp_extract_all("text", F.lit(f"[{BETWEEN}]*[^{BETWEEN}]+"), F.lit(0))
-    edges = F.concat(F.array(F.struct(F.lit(1).alias("first"), F.lit(1).alias("end"))), "cut out")
-    left = F.transform(edges, lambda cut, i: F.array_join(F.slice(
-        pieces, cut["end"], F.coalesce(F.get(F.col("cut out"), i)["first"], F.size(pieces) + 1) - cut["end"]), ""))
-    text = F.when(F.col("cut out").isNull(), F.col("text")).otherwise(
-        F.concat(F.array_join(left, ""), F.regexp_extract("text", rf"[{BETWEEN}]*\z", 0)))
-    return found.select(*[text.alias(c) if c == "text" else F.col(f"`{c}`") for c in documents.columns])
+    pieces = F.split("text", f"(?<=[^{BETWEEN}])(?=[{BETWEEN}])")  # each a word with the signs before it, then closing signs
+    edges = F.concat(F.array(F.struct(F.lit(1).alias("first"), F.lit(1).alias("end"))), "cuts")
+    kept = F.transform(edges, lambda cut, i: F.array_join(F.slice(
+        pieces, cut["end"], F.coalesce(F.get("cuts", i)["first"], F.size(pieces) + 1) - cut["end"]), ""))
+    text = F.when(F.col("cuts").isNull(), F.col("text")).otherwise(F.array_join(kept, ""))
+    return with_stretches(documents, benchmark, length).select(
+        *[text.alias(c) if c == "text" else F.col(f"`{c}`") for c in documents.columns])
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, length: int = 10) -> DataFrame:
-    """The documents in which no window of the benchmark occurs, all columns unchanged."""
-    found = with_passages(documents, find_passages(documents.select("doc_id", "text"), benchmark, length),
-                          F.count("*").alias("stretches found"))
-    return found.where("`stretches found` IS NULL").drop("stretches found")
+    """The documents in which no window of the benchmark occurs, all columns unchanged.
+
+    No column may be called ``mark`` or ``cuts``.
+    """
+    return with_stretches(documents, benchmark, length).where("cuts IS NULL").drop("mark", "cuts")
