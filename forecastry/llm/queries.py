@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecastry.llm import (bpe, chat, decontaminate, exact_dedup, html_text, language, mix, near_dedup, passage_dedup,
-                            vector_dedup, warc)
+from forecastry.llm import (alignment, bpe, chat, decontaminate, exact_dedup, html_text, language, mix, near_dedup,
+                            passage_dedup, vector_dedup, warc)
 from forecastry.llm.common import read_table
 
 
@@ -83,3 +83,16 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     ids = F.array_sort(F.transform("items", lambda i: i.cast("string")))
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join(ids, ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Tokens, common cuts and overlaps of two tokenizers on every document.
+
+    ``tokenizers`` is the folder with byte_bpe_50k.json and piece_bpe_32k.model;
+    by default the environment variable TOKENIZER_DIR names it.
+    """
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    return alignment.compare_tokenizers(
+        read_table(spark, data_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
+        os.path.join(folder, "piece_bpe_32k.model")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
