@@ -36,9 +36,11 @@ from forecastry.storage import run_folder
 CUT = re.compile(r"(?<=\S) (?=\S)")
 SPACE = "▁"
 #: Characters of words that a Python worker remembers; beyond it, it starts anew.
-CHARACTERS_KEPT = 2_000_000
+CHARACTERS_KEPT = 5_000_000
 #: Characters aligned at once.
 CHARACTERS_AT_ONCE = 1 << 19
+#: New words that go through the tokenizers as one text.
+WORDS_AT_ONCE = 200
 #: How far apart the keys are that are searched first, second and so on.
 STRIDES = (1 << 15, 1 << 10, 1 << 5, 1)
 #: Pairs of ids whose counts are broadcast, at most.
@@ -119,23 +121,38 @@ class Aligner:
         """A text cut into words, without the space before each."""
         return CUT.split(text) if self.cuts else [text]
 
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of both sides and, for each text, whether both give its bytes. Others have no ids."""
+        ids = [[e.ids for e in self.a.encode_batch_fast([f" {t}" for t in texts], add_special_tokens=False)],
+               self.b.encode(texts, num_threads=1)]
+        right = np.array([b"".join(map(self.bytes_a.__getitem__, x)) == b"".join(map(self.bytes_b.__getitem__, y))
+                          == f" {text}".encode() for text, x, y in zip(texts, *ids)])
+        return *(np.array(list(chain.from_iterable(x for x, ok in zip(side, right) if ok)), np.int64) for side in ids), right
+
     def learn(self, words: list[str]) -> None:
-        """Align new words, each with a space before it."""
-        texts = [f" {w}" for w in words]
-        ids = [[np.array(e.ids, np.int64) for e in self.a.encode_batch_fast(texts, add_special_tokens=False)],
-               [np.array(e, np.int64) for e in self.b.encode(words, num_threads=1)]]
-        right = np.array([b"".join(map(self.bytes_a.__getitem__, x.tolist())) == b"".join(map(self.bytes_b.__getitem__, y.tolist()))
-                          == text.encode() for text, x, y in zip(texts, *ids)])
-        none = np.zeros(0, np.int64)
-        ids = [[x if ok else none for x, ok in zip(side, right)] for side in ids]
-        counts = np.array([list(map(len, side)) for side in ids])
-        a, b = map(np.concatenate, ids)
-        facts, groups, pairs = np.zeros((len(words), 5), np.int64), [""] * len(words), none
-        facts[:, 0], facts[:, 1], facts[:, 4] = *counts, right
+        """Align new words, each with a space before it. All that may be cut apart go through the tokenizers as one text."""
+        plain = [w for w in words if self.cuts and w and SPACE not in w and not w[0].isspace() and not w[-1].isspace()]
+        a, b, right = self.encode([" ".join(plain[i:i + WORDS_AT_ONCE]) for i in range(0, len(plain), WORDS_AT_ONCE)])
+        if right.all():
+            others = list(set(words).difference(plain))
+        else:
+            plain, others = [], words
+        if others:
+            more_a, more_b, right = self.encode(others)
+            a, b = np.append(a, more_a) if plain else more_a, np.append(b, more_b) if plain else more_b
+            right = np.append(np.ones(len(plain), bool), right)
+        else:
+            right = np.ones(len(plain), bool)
+        words = plain + others
+        facts, groups, pairs = np.zeros((len(words), 5), np.int64), [""] * len(words), np.zeros(0, np.int64)
+        facts[:, 4] = right
         if len(a):
-            cut_a, cut_b, of_a, of_b = overlaps(self.sizes[0][a].cumsum(), self.sizes[1][b].cumsum())
-            word = np.repeat(np.arange(len(words)), counts[0])
-            facts[:, 2], facts[:, 3] = (np.bincount(word[x], minlength=len(words)) for x in (cut_a, of_a))
+            ends = [self.sizes[0][a].cumsum(), self.sizes[1][b].cumsum()]
+            cut_a, cut_b, of_a, of_b = overlaps(*ends)
+            until = np.cumsum(np.array([len(w.encode()) + 1 if ok else 0 for w, ok in zip(words, right)]))
+            word_a, word_b = (np.searchsorted(until, x) for x in ends)
+            for k, x in enumerate((word_a, word_b, word_a[cut_a], word_a[of_a])):
+                facts[:, k] = np.bincount(x, minlength=len(words))
             pairs = a[of_a] * len(self.bytes_b) + b[of_b]
             # The tokens as text: those of a group's first side, then those of its other, each with the sign after it.
             size = len(self.after) // 3
@@ -145,7 +162,7 @@ class Aligner:
             order[np.arange(len(a)) + np.append(0, cut_b + 1)[np.cumsum(last_a) - last_a]] = a + size * last_a
             order[np.arange(len(b)) + (cut_a + 1)[np.cumsum(last_b) - last_b]] = b + 2 * size * last_b
             tokens, end = list(map(self.after.__getitem__, order.tolist())), 0
-            for i, n in enumerate(counts.sum(0).tolist()):
+            for i, n in enumerate(facts[:, :2].sum(1).tolist()):
                 groups[i] = "".join(tokens[end:end + n])[:-1]
                 end += n
         self.number.update(zip(words, range(len(self.groups), len(self.groups) + len(words))))
@@ -180,7 +197,7 @@ class Aligner:
         text, word = np.divmod(both, max(len(self.groups), 1))
         row, at = ranges(self.begin[word], self.facts[word, 3])
         text, pair, times = text[row], self.pairs[at], times[row]
-        order = np.lexsort((pair, text))
+        order = np.argsort(text * (len(self.bytes_a) * len(self.bytes_b)) + pair)
         text, pair, times = text[order], pair[order], times[order]
         new = np.flatnonzero(np.append(True, (text[1:] != text[:-1]) | (pair[1:] != pair[:-1]))[:len(text)])
         times = np.add.reduceat(times, new) if len(new) else times
