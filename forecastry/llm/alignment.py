@@ -36,7 +36,7 @@ from forecastry.storage import run_folder
 CUT = re.compile(r"(?<=\S) (?=\S)")
 SPACE = "▁"
 #: Characters of words that a Python worker remembers; beyond it, it starts anew.
-CHARACTERS_KEPT = 5_000_000
+CHARACTERS_KEPT = 3_000_000
 #: Characters aligned at once.
 CHARACTERS_AT_ONCE = 1 << 19
 #: New words that go through the tokenizers as one text.
@@ -235,7 +235,7 @@ def align_texts(documents: DataFrame, byte_bpe: str, piece_model: str) -> DataFr
     def run(batch: pa.RecordBatch) -> list:
         return [batch.column("doc_id"), *aligner(*shared.value).align(batch.column("text").to_pylist())]
 
-    return map_batches(documents.select("doc_id", "text"), run, ALIGNED)
+    return map_batches(documents.select("doc_id", "text"), run, ALIGNED, at_once=1 << 20)
 
 
 def pair_counts(aligned: DataFrame, size_b: int) -> DataFrame:

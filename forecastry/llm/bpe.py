@@ -31,8 +31,9 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: The split of byte-level tokenizers: contractions, then runs of letters, digits, other signs or white space.
 SPLIT = (rf"'(?:[stmd]|re|ve|ll)| ?[{{letters}}]+| ?[{{digits}}]+| ?[^{SPACE}{{letters}}{{digits}}]+"
          rf"|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
-#: Words kept per Python worker; beyond it the memory of words starts anew.
-WORDS_KEPT = 300_000
+#: Characters of words and pairs of tokens kept per Python worker; beyond either, its memory starts anew.
+CHARACTERS_KEPT = 2_000_000
+PAIRS_KEPT = 300_000
 #: Characters whose words are held at once.
 AT_ONCE = 1 << 20
 
@@ -99,6 +100,7 @@ class Encoder:
         self.split = re.compile(SPLIT.format(letters=code_points("L"), digits=code_points("N")))
         self.wide_split = regex.compile(SPLIT.format(letters=r"\p{L}", digits=r"\p{N}"))
         self.words: dict[str, bytes] = dict(self.added)
+        self.kept = 0
         self.known: dict[tuple[int, int], bool] = {}
 
     def apart(self, left: int, right: int, limit: float = float("inf")) -> bool:
@@ -148,6 +150,7 @@ class Encoder:
                 found.append(last[end])
                 end -= len(self.bytes[last[end]])
             self.words[word.decode()] = np.array(found[::-1], "<u4").tobytes()
+            self.kept += len(word)
             before = word
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
@@ -172,8 +175,8 @@ class Encoder:
 
     def join(self, pieces: list[list[str]]) -> list[bytes]:
         """The ids of lists of words; new words are learned first."""
-        if len(self.words) > WORDS_KEPT:
-            self.words = dict(self.added)
+        if self.kept > CHARACTERS_KEPT or len(self.known) > PAIRS_KEPT:
+            self.words, self.kept = dict(self.added), 0
             self.known.clear()
         self.learn(set(chain.from_iterable(pieces)).difference(self.words))
         return [b"".join(map(self.words.__getitem__, words)) for words in pieces]

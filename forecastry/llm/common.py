@@ -25,13 +25,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def arrow_schema(schema: str) -> pa.Schema:
-    """The Arrow form of a schema in Spark's DDL."""
-    return to_arrow_schema(StructType.fromDDL(schema))
+def arrow_schema(schema: str | StructType) -> pa.Schema:
+    """The Arrow form of a schema, which may be given in Spark's DDL."""
+    return to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
 
-def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], Sequence | None], schema: str) -> DataFrame:
-    """Apply ``function`` to the rows of ``df`` inside Spark's tasks, in Arrow batches of about AT_ONCE bytes.
+def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], Sequence | None], schema: str | StructType,
+                at_once: int = AT_ONCE) -> DataFrame:
+    """Apply ``function`` to the rows of ``df`` inside Spark's tasks, in Arrow batches of about ``at_once`` bytes.
 
     Batches are never empty. The function returns the columns of ``schema`` in order, each an Arrow array, a NumPy
     array or a list, or None for no rows.
@@ -40,7 +41,7 @@ def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], Sequence | N
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = max(1, batch.num_rows * AT_ONCE // max(batch.nbytes, AT_ONCE))
+            rows = max(1, batch.num_rows * at_once // max(batch.nbytes, at_once))
             for start in range(0, batch.num_rows, rows):
                 columns = function(batch.slice(start, rows))
                 if columns is not None:

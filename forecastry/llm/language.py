@@ -11,12 +11,11 @@ of look-ups. The language with the shortest code wins.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecastry.llm.common import map_batches, utf8
@@ -147,55 +146,61 @@ def code_lengths(model: Model, texts: list[bytes]) -> np.ndarray:
     return bits
 
 
-def predictor(spark: SparkSession, model: Model | None) -> Callable[[Column | str], Column]:
-    """A function of a text column giving a struct: lang_pred, score and bits_per_byte.
+def predict(model: Model | None, texts: list[bytes], letters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The likeliest language of each text, its score and the bits that a byte takes.
 
     ``score`` is the chance of that language if all learned ones are equally
-    likely beforehand. Without letters or text, or without a model,
-    ``lang_pred`` is ``und`` and ``score`` 0. Equal codes go to the first
-    language in alphabetical order.
+    likely beforehand. Without ``letters`` or a model, the language is ``und``
+    and ``score`` 0. Equal codes go to the first language in alphabetical order.
     """
-    shared = spark.sparkContext.broadcast(model)
-
-    @F.arrow_udf("lang_pred string, score double, bits_per_byte double")
-    def predict(text: pa.Array, letters: pa.Array) -> pa.Array:
-        model, texts = shared.value, utf8(text)
-        if model is None:
-            columns = [["und"] * len(texts), np.zeros(len(texts)), np.full(len(texts), np.nan)]
-        else:
-            known = letters.to_numpy(zero_copy_only=False)
-            bits = code_lengths(model, texts)
-            least = bits.min(1)
-            chance = 1 / np.exp2(np.maximum(least[:, None] - bits, -1000)).sum(1)
-            columns = [np.where(known, np.array(model.languages, object)[bits.argmin(1)], "und"),
-                       np.where(known, chance, 0.0), least / np.maximum([len(t) for t in texts], 1)]
-        return pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.float64(), pa.float64()))],
-                                          ["lang_pred", "score", "bits_per_byte"])
-
-    return lambda text: predict(text, F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)))
+    if model is None:
+        return np.full(len(texts), "und", object), np.zeros(len(texts)), np.full(len(texts), np.nan)
+    bits = code_lengths(model, texts)
+    least = bits.min(1)
+    chance = 1 / np.exp2(np.maximum(least[:, None] - bits, -1000)).sum(1)
+    return (np.where(letters, np.array(model.languages, object)[bits.argmin(1)], "und"), np.where(letters, chance, 0.0),
+            least / np.maximum([len(t) for t in texts], 1))
+
+
+def has_letters() -> Column:
+    """Whether ``text`` has a letter."""
+    return F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
 
 
 def identify(documents: DataFrame, model: Model | None) -> DataFrame:
     """The likeliest language of every whole text: doc_id, lang_pred, score, bits_per_byte.
 
-    See ``predictor``. Only the text is looked at; repeated rows are each
-    judged, and an empty table gives an empty result.
+    See ``predict``. Only the text is looked at; repeated rows are each judged,
+    and an empty table gives an empty result.
     """
-    predict = predictor(documents.sparkSession, model)
-    return documents.select("doc_id", predict("text").alias("found")).select("doc_id", "found.*")
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    def run(batch: pa.RecordBatch) -> list:
+        letters = batch.column("letters").to_numpy(zero_copy_only=False)
+        return [batch.column("doc_id"), *predict(shared.value, utf8(batch.column("text")), letters)]
+
+    return map_batches(documents.select("doc_id", "text", has_letters().alias("letters")), run,
+                       "doc_id long, lang_pred string, score double, bits_per_byte double", at_once=1 << 21)
 
 
 def keep_identified(documents: DataFrame, model: Model | None) -> DataFrame:
     """The rows whose text is in a learned language, all columns unchanged but ``lang``, which is filled in where null.
 
-    Without a model, the rows whose text has letters, all columns unchanged.
+    These are the texts with letters, null and empty ones have none. Without a
+    model, ``lang`` is unchanged too.
     """
+    known = documents.where(has_letters())
     if model is None:
-        return documents.where(F.col("text").rlike(r"\p{L}"))
-    found = documents.select("*", predictor(documents.sparkSession, model)("text").alias("language found"))
-    lang = F.coalesce("lang", F.col("language found")["lang_pred"]).alias("lang")
-    return found.where(F.col("language found")["lang_pred"] != "und").select(
-        *[lang if c == "lang" else F.col(c) for c in documents.columns])
+        return known
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+    place, columns = documents.columns.index("lang"), len(documents.columns)
+
+    def run(batch: pa.RecordBatch) -> list:
+        found, *_ = predict(shared.value, utf8(batch.column("text")), np.ones(batch.num_rows, bool))
+        filled = [new if lang is None else lang for lang, new in zip(batch.column(place).to_pylist(), found)]
+        return [filled if i == place else batch.column(i) for i in range(columns)]
+
+    return map_batches(known, run, documents.schema, at_once=1 << 21)
 
 
 def held_out(doc_id: Column | str) -> Column:
