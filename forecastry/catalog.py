@@ -17,6 +17,7 @@ from forecastry.plans import latest as lt
 from forecastry.plans import models
 from forecastry.plans import observations as ob
 from forecastry.plans import outlook as ol
+from forecastry.plans import planning as pl
 from forecastry.plans import quality as q
 from forecastry.plans import spatial as sp
 from forecastry.storage import run_folder
@@ -328,3 +329,23 @@ def rain_occurrence_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def next_day_max_temp_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next-day maximum temperature per location from its observed day, by linear regression."""
     return models.next_day_max_temp_model(read_snapshots(spark, data_dir))
+
+
+def day_ahead_demand_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heating and cooling demand per state and day as forecast the day before, against what was observed."""
+    return pl.day_ahead_demand_backtest(read_snapshots(spark, data_dir), read_places(spark, data_dir))
+
+
+def demand_complement_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of states by how their hourly power demand moves together."""
+    return pl.demand_complement_by_state(read_snapshots(spark, data_dir), read_places(spark, data_dir))
+
+
+def rain_decline_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed rain per state over the last week against the four weeks before."""
+    return pl.rain_decline_by_state(read_snapshots(spark, data_dir), read_places(spark, data_dir))
+
+
+def build_place_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place lookup with one label per coordinate pair."""
+    return pl.build_place_lookup(read_places(spark, data_dir))

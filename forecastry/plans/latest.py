@@ -13,7 +13,7 @@ the published tables write it as UTC text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecastry.functions.time import epoch_to_iso, iso_to_timestamp
@@ -37,8 +37,12 @@ OBSERVED_PAYLOAD = ["temp", "feels_like", "pressure", "humidity", "dew_point", "
 OBSERVED_COLUMNS = ["lat", "lng", "dt"] + OBSERVED_PAYLOAD + ["polls"]
 
 
-def latest_hourly(snapshots: DataFrame) -> DataFrame:
-    """Best current hourly forecast, ``dt_epoch`` kept as epoch seconds, plus the chosen timezone."""
+def latest_hourly(snapshots: DataFrame, usable: Column | None = None) -> DataFrame:
+    """Best current hourly forecast, ``dt_epoch`` kept as epoch seconds, plus the chosen timezone.
+
+    With ``usable``, a condition on the poll time ``ts`` and on ``dt_epoch``,
+    only the forecasts that meet it take part.
+    """
     polls = snapshots.where(F.col("lat").isNotNull() & F.col("lng").isNotNull() & F.col("lastChecked").isNotNull())
     items = polls.select(
         "lat", "lng", F.col("lastChecked").alias("issued"), F.col("forecast.timeZone").alias("timezone"),
@@ -49,6 +53,8 @@ def latest_hourly(snapshots: DataFrame) -> DataFrame:
         F.col("pos").cast("int").alias("lead_hours"), "it.temp", "it.humidity", "it.clouds", "it.uvi",
         "it.wind_speed", "it.pop", F.coalesce(F.col("it.rain.1h"), F.lit(0.0)).alias("rain"), "timezone",
     )
+    if usable is not None:
+        cands = cands.where(usable)
     return latest_by_key(cands, KEYS, ["ts", "temp"], LATEST_HOURLY_PAYLOAD)
 
 
