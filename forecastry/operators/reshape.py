@@ -8,6 +8,7 @@ collecting rows.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -156,6 +157,12 @@ def flatten_nested(df: DataFrame, array_lengths_by_path: dict[str, int] | None =
     return df.selectExpr(*[f"{e} AS {_sql_name(n)}" for n, (_, e) in zip(names, leaves)])
 
 
+def indexed_length(df: DataFrame, prefix: str) -> int:
+    """How many positions the columns ``<prefix>_<i>_<field>`` have: the greatest i plus one, 0 without such columns."""
+    found = (re.match(rf"{re.escape(prefix)}_(\d+)_", c) for c in df.columns)
+    return max((int(m[1]) + 1 for m in found if m), default=0)
+
+
 def unpivot_indexed(df: DataFrame, keys: Sequence[str], prefix: str, fields: Sequence[str],
                     limit: int, index_name: str | None = None) -> DataFrame:
     """Wide to long: each group ``<prefix>_<i>_<field>`` (i < limit) becomes one row.

@@ -19,7 +19,7 @@ from forecastry import schemas
 from forecastry.operators.relational import drop_duplicates, filter_rows, label_places, partitions_for
 from forecastry.plans import forecast as fc
 from forecastry.sinks.files import read_csv, sink_csv_gzip, sink_parquet
-from forecastry.sources.connectors import read_places_source, scan_jdbc_query
+from forecastry.sources.connectors import read_places_source, scan_jdbc_query, scan_json
 from forecastry.sources.landing import QUARANTINE_REASONS, map_to_forecast, parse_lines, read_landing_json
 
 HOURLY_DDL = ", ".join(f"{c} {t}" for c, t in [
@@ -59,13 +59,13 @@ def run_local_job(spark: SparkSession, snapshots: DataFrame | str, places: DataF
                   rows_per_partition: int = LOCAL_ROWS_PER_PARTITION, places_format: str = "parquet") -> JobResult:
     """Snapshots to the hourly and daily tables (Parquet) under ``out_dir``.
 
-    ``snapshots`` is a DataFrame or a JSON Lines path (read with the declared
-    schema); ``places`` a DataFrame or a document-store export. Each table is
+    ``snapshots`` is a DataFrame or a folder or file of JSON Lines (read with
+    the declared schema); ``places`` a DataFrame or a document-store export. Each table is
     stored in ``ceil(rows / rows_per_partition)`` partitions (at least 1) and
     its row and partition counts are reported.
     """
     if isinstance(snapshots, str):
-        snapshots = spark.read.schema(schemas.SNAPSHOT_DDL).option("mode", "FAILFAST").json(snapshots)
+        snapshots = scan_json(spark, snapshots)
     lookup = read_places_source(spark, places, places_format)
     prepared = fc.prepare_forecast_input(snapshots, lookup).persist(StorageLevel.MEMORY_AND_DISK)
     try:

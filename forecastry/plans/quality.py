@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from forecastry.functions.text import normalize_description, normalize_name
 from forecastry.functions.time import epoch_to_iso, iso_to_timestamp
 from forecastry.operators.relational import drop_duplicates, label_places
-from forecastry.operators.reshape import flatten_nested
+from forecastry.operators.reshape import array_lengths, flatten_nested
 from forecastry.plans import forecast as fc
 from forecastry.plans import latest as lt
 from forecastry.plans.outlook import with_state
@@ -274,7 +274,7 @@ def leaf_path_profile(snapshots: DataFrame) -> DataFrame:
 
 def flatten_snapshots_wide(snapshots: DataFrame) -> DataFrame:
     """One row per distinct snapshot, one column per leaf path named with underscores."""
-    return flatten_nested(drop_duplicates(snapshots), underscore_names=True)
+    return flatten_nested(drop_duplicates(snapshots), array_lengths(snapshots), underscore_names=True)
 
 
 

@@ -11,28 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from forecastry import schemas
 
 
-def scan_json(spark: SparkSession, path: str, schema: str | None = schemas.SNAPSHOT_DDL) -> DataFrame:
-    """JSON Lines (one object per line) with a declared schema; ``schema=None`` infers it.
+def scan_json(spark: SparkSession, path: str | list[str], schema: str | None = schemas.SNAPSHOT_DDL,
+              multiline: bool = False) -> DataFrame:
+    """Every JSON file at or below the given paths (any Hadoop URI), one object per line.
 
     With a declared schema the read fails fast on malformed lines instead of
-    silently nulling them.
+    silently nulling them; ``schema=None`` infers it. Folder names like
+    ``date=2026-03-01`` add no column.
     """
-    reader = spark.read
+    reader = spark.read.option("recursiveFileLookup", True).option("multiLine", multiline)
     if schema is not None:
         reader = reader.schema(schema).option("mode", "FAILFAST")
     return reader.json(path)
 
 
-def scan_json_recursive(spark: SparkSession, paths: list[str] | str, schema: str | None = None,
-                        multiline: bool = False) -> DataFrame:
-    """Every JSON file below the given prefixes (any Hadoop URI), recursively."""
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    reader = spark.read.option("recursiveFileLookup", True).option("multiLine", multiline)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.json(paths)
-
-
 def scan_document_store(spark: SparkSession, fmt: str, **options: str) -> DataFrame:
     """A whole collection of a document store as a table.
 
