@@ -19,6 +19,7 @@ from forecastry.plans import observations as ob
 from forecastry.plans import outlook as ol
 from forecastry.plans import planning as pl
 from forecastry.plans import quality as q
+from forecastry.plans import recovery as rc
 from forecastry.plans import spatial as sp
 from forecastry.storage import run_folder
 from forecastry.sources.tables import read_cloud_lines, read_places, read_snapshots
@@ -349,3 +350,14 @@ def rain_decline_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_place_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place lookup with one label per coordinate pair."""
     return pl.build_place_lookup(read_places(spark, data_dir))
+
+
+def crawl_landed_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field and type in the landed JSON, with when it was first and last seen."""
+    return rc.crawl_landed_schema(read_cloud_lines(spark, data_dir))
+
+
+def recover_quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts of the records that quarantined lines hold, written beside the published tables."""
+    return rc.recover_quarantined_lines(spark, read_cloud_lines(spark, data_dir), read_places(spark, data_dir),
+                                        run_folder(spark, "recover_quarantined_lines"))

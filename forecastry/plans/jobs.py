@@ -123,9 +123,9 @@ def publish_forecasts(spark: SparkSession, landing: DataFrame | str | list[str],
 
 
 def read_published(spark: SparkSession, result: JobResult) -> DataFrame:
-    """Both CSV folders written by :func:`publish_forecasts`, read back with their header, with a grain."""
-    return fc.combine_tables(read_csv(spark, result.path("hourly"), HOURLY_DDL),
-                             read_csv(spark, result.path("daily"), DAILY_DDL))
+    """Both CSV folders written by :func:`publish_forecasts`, later additions included, with a grain."""
+    return fc.combine_tables(read_csv(spark, result.path("hourly"), HOURLY_DDL, nested=True),
+                             read_csv(spark, result.path("daily"), DAILY_DDL, nested=True))
 
 
 def export_places_csv(spark: SparkSession, places: DataFrame, out_dir: str) -> DataFrame:

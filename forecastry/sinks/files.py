@@ -47,9 +47,9 @@ def sink_csv_gzip(df: DataFrame, path: str, partition_by: Sequence[str] = (), ma
     writer.csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a folder written by :func:`sink_csv_gzip` back with a declared schema."""
-    return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
+def read_csv(spark: SparkSession, path: str, schema: str, nested: bool = False) -> DataFrame:
+    """Read a folder written by :func:`sink_csv_gzip` back with a declared schema; ``nested`` adds the files in its folders."""
+    return spark.read.options(**CSV_READ_OPTIONS, recursiveFileLookup=nested).schema(schema).csv(path)
 
 
 def sink_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (), max_rows_per_file: int | None = None,
@@ -61,3 +61,14 @@ def sink_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (), max
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def finished(spark: SparkSession, root: str, name: str) -> int:
+    """The greatest n of finished writes to ``<root>/<name>=<n>``, -1 if there are none.
+
+    Found by listing the success marks that Spark leaves in finished folders,
+    on whatever file system the path belongs to.
+    """
+    marks = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/{name}=*/_SUCCESS")
+    files = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return max((int(f.getPath().getParent().getName().split("=")[1]) for f in files.globStatus(marks) or ()), default=-1)

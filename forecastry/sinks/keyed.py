@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from forecastry.operators.latest import latest_by_key
+from forecastry.sinks.files import finished
 
 
 class KeyedTable:
@@ -39,14 +40,8 @@ class KeyedTable:
         self.payload = [c for c in self.columns if c not in self.keys]
 
     def current_version(self) -> int:
-        """The greatest finished version number, 0 when the table is empty.
-
-        Found by listing the success marks that Spark leaves in finished
-        folders, on whatever file system the path belongs to.
-        """
-        marks = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/version=*/_SUCCESS")
-        files = marks.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return max((int(f.getPath().getParent().getName().split("=")[1]) for f in files.globStatus(marks) or ()), default=0)
+        """The greatest finished version number, 0 when the table is empty."""
+        return max(finished(self.spark, self.root, "version"), 0)
 
     def read(self) -> DataFrame:
         """The table as of its latest version."""
