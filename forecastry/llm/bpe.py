@@ -210,9 +210,11 @@ def decoder(definition: str) -> Callable[[bytes], str]:
     return lambda ids: b"".join(map(found.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
 
 
-def encode_texts(documents: DataFrame, vocabulary: str) -> DataFrame:
+def encode_texts(documents: DataFrame, vocabulary: str, with_text: bool = False) -> DataFrame:
     """doc_id and ``ids`` of every whole text: little-endian unsigned 32-bit integers as binary.
 
+    ``with_text`` adds the ``text`` that the ids stand for, as ``decode_ids`` gives it, from the same Python worker.
+
     ``vocabulary`` is the path of a byte-level BPE file in the format of the
     tokenizers library, read where the query is built. Null and empty texts
     have no ids. Strings of added tokens in a text become those tokens. Other
@@ -222,9 +224,11 @@ def encode_texts(documents: DataFrame, vocabulary: str) -> DataFrame:
 
     def run(batch: pa.RecordBatch) -> list:
         texts = [text or "" for text in batch.column("text").to_pylist()]
-        return [batch.column("doc_id"), list(encoder(shared.value).encode(texts))]
+        ids = list(encoder(shared.value).encode(texts))
+        return [batch.column("doc_id"), ids, *([list(map(decoder(shared.value), ids))] if with_text else [])]
 
-    return map_batches(documents.select("doc_id", "text"), run, "doc_id long, ids binary")
+    return map_batches(documents.select("doc_id", "text"), run, "doc_id long, ids binary" + ", text string" * with_text,
+                       at_once=1 << 21)
 
 
 def decode_ids(encoded: DataFrame, vocabulary: str) -> DataFrame:

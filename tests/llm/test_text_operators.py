@@ -228,6 +228,7 @@ def test_texts_without_letters_have_no_language(documents):
 def test_bpe_equals_the_tokenizers_library(documents, odd_texts):
     reference = Tokenizer.from_file(VOCABULARY)
     got = by_id(bpe.decode_ids(bpe.encode_texts(documents, VOCABULARY), VOCABULARY))
+    assert by_id(bpe.encode_texts(documents, VOCABULARY, with_text=True)) == got
     for i, text in odd_texts.items():
         ids = reference.encode(text or "", add_special_tokens=False).ids
         assert np.frombuffer(got[i].ids, "<u4").tolist() == ids
