@@ -39,7 +39,7 @@ def balance_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of each document, with the digest of the text that they decode to."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return bpe.decode_ids(bpe.encode_texts(docs, vocabulary), vocabulary).select(
+    return bpe.encode_texts(docs, vocabulary, with_text=True).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids",
         F.sha2("text", 256).alias("decoded_sha256"))
 
