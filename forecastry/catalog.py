@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from forecastry.plans import forecast as fc
+from forecastry.plans.archive import LandingArchive
 from forecastry.plans import jobs
 from forecastry.plans import landing as ld
 from forecastry.plans import latest as lt
@@ -361,3 +362,10 @@ def recover_quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasts of the records that quarantined lines hold, written beside the published tables."""
     return rc.recover_quarantined_lines(spark, read_cloud_lines(spark, data_dir), read_places(spark, data_dir),
                                         run_folder(spark, "recover_quarantined_lines"))
+
+
+def compact_landing_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed record once, from an archive of typed records divided by poll date."""
+    archive = LandingArchive(spark, run_folder(spark, "compact_landing_zone"))
+    archive.merge(read_cloud_lines(spark, data_dir))
+    return archive.read()

@@ -89,9 +89,11 @@ def latest_daily_forecast(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def observed_values(snapshots: DataFrame) -> DataFrame:
+def observed_values(snapshots: DataFrame, with_poll_time: bool = False) -> DataFrame:
     """One observed row per (lat, lng, dt_epoch) from the history series, newest poll winning.
 
+    ``with_poll_time`` adds the time ``ts`` of that poll.
+
     Repeated snapshots can't change a maximum, so nothing is de-duplicated and
     only the keys and the history are read.
     """
@@ -102,7 +104,7 @@ def observed_values(snapshots: DataFrame) -> DataFrame:
         "lat", "lng", F.col("it.dt").alias("dt_epoch"), "ts",
         *[F.col(f"it.{f}").alias(f) for f in OBSERVED_PAYLOAD if f != "rain"],
         F.coalesce(F.col("it.rain.1h"), F.lit(0.0)).alias("rain"))
-    return latest_by_key(cands, KEYS, ["ts", "temp"], OBSERVED_PAYLOAD)
+    return latest_by_key(cands, KEYS, ["ts", "temp"], OBSERVED_PAYLOAD + ["ts"] * with_poll_time)
 
 
 def observed_with_polls(snapshots: DataFrame) -> DataFrame:
