@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forecastry.plans import coverage as cv
 from forecastry.plans import forecast as fc
 from forecastry.plans.archive import LandingArchive
 from forecastry.plans import jobs
@@ -21,6 +22,7 @@ from forecastry.plans import outlook as ol
 from forecastry.plans import planning as pl
 from forecastry.plans import quality as q
 from forecastry.plans import recovery as rc
+from forecastry.plans import rerouting as rr
 from forecastry.plans import spatial as sp
 from forecastry.storage import run_folder
 from forecastry.sources.tables import read_cloud_lines, read_places, read_snapshots
@@ -369,3 +371,13 @@ def compact_landing_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = LandingArchive(spark, run_folder(spark, "compact_landing_zone"))
     archive.merge(read_cloud_lines(spark, data_dir))
     return archive.read()
+
+
+def forecast_unpolled_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly forecast for places that are not polled, estimated from polled locations nearby."""
+    return cv.forecast_unpolled_places(read_snapshots(spark, data_dir), read_places(spark, data_dir))
+
+
+def power_reroute_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Power to move between states on each date so that all have the same demand left, over the shortest ways."""
+    return rr.power_reroute_plan(read_snapshots(spark, data_dir), read_places(spark, data_dir))
