@@ -202,7 +202,8 @@ def read_archives(archives: DataFrame, folder: str, payloads: bool = True) -> Da
                     yield pa.RecordBatch.from_pylist(held, arrow)
 
     arrow = arrow_schema(schema)
-    return archives.select("path").repartition("path").mapInArrow(run, schema)
+    # One task per archive. Without the number Spark would merge such small rows into a single task.
+    return archives.select("path").repartition(max(1, archives.count())).mapInArrow(run, schema)
 
 
 def archive_round_trip(pages: DataFrame) -> DataFrame:
