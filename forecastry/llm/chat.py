@@ -60,19 +60,20 @@ def render_turn(role: Column | str, text: Column | str) -> Column:
 
 
 def format_conversations(turns: DataFrame) -> DataFrame:
-    """Every dialogue once, rendered: conv_id, part, n_turns, text.
+    """Every dialogue once, rendered: conv_id, n_turns, text.
 
     ``turns`` needs conv_id, turn, role and text; other columns are ignored.
-    Conversations of turn numbers up to 1,023 have one part, longer ones a part
-    per 1,024 numbers, whose texts follow one another. Repeated rows count
-    once; several rows of one turn number stand in order of role and text. A
-    null turn number comes first, a null role or text is empty, and rows
-    without conv_id belong to no conversation. An empty table gives an empty
-    result.
+    Repeated rows count once; several rows of one turn number stand in order of
+    role and text. A null turn number comes first, a null role or text is
+    empty, and rows without conv_id belong to no conversation. Long
+    conversations are rendered in parts, which are then joined. An empty table
+    gives an empty result.
     """
     kept = turns.join(maximal_conversations(turns), "conv_id", "left_semi").select("conv_id", "turn", "role", "text")
-    part = F.greatest(F.floor(F.coalesce("turn", F.lit(-1)) / PART_TURNS), F.lit(0))
-    rendered = kept.select("conv_id", part.alias("part"), F.struct("turn", "role", "text").alias("said"))
-    said = rendered.groupBy("conv_id", "part").agg(F.sort_array(F.collect_set("said")).alias("said"))
-    return said.select("conv_id", "part", F.size("said").alias("n_turns"), F.array_join(
-        F.transform("said", lambda t: render_turn(t["role"], t["text"])), "").alias("text"))
+    part = F.floor(F.col("turn") / PART_TURNS)
+    said = kept.select("conv_id", part.alias("part"), F.struct("turn", "role", "text").alias("said")).groupBy(
+        "conv_id", "part").agg(F.sort_array(F.collect_set("said")).alias("said"))
+    rendered = said.select("conv_id", F.size("said").alias("n_turns"), F.struct("part", F.array_join(
+        F.transform("said", lambda t: render_turn(t["role"], t["text"])), "").alias("text")).alias("rendered"))
+    return rendered.groupBy("conv_id").agg(F.sum("n_turns").alias("n_turns"), F.array_join(
+        F.sort_array(F.collect_list("rendered"))["text"], "").alias("text"))
