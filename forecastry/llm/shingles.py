@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
 import numpy as np
 
+#: Bytes of a text that are hashed at once; a slice ends with a word.
+SLICE = 1 << 20
+SPACE = re.compile(rb"[\x20\x09-\x0D]")
 #: Odd multipliers and a shift that spread 64-bit values (from the SplitMix64 generator).
 SPREAD = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 BASE = 0x9E3779B97F4A7C15
@@ -52,19 +58,31 @@ def run_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return spread((sums[ends] - sums[starts]) * down[starts])
 
 
+def word_hashes(text: bytes) -> Iterator[np.ndarray]:
+    """The hashes of the words of a text in order, slice by slice; A-Z count as a-z."""
+    start = 0
+    while start < len(text):
+        space = SPACE.search(text, start + SLICE)
+        end = space.start() if space else len(text)
+        data = np.frombuffer(text[start:end].lower(), np.uint8)
+        inside = np.zeros(len(data) + 2, bool)
+        inside[1:-1] = ~SPACES[data]
+        edges = np.flatnonzero(inside[1:] != inside[:-1])
+        if len(edges):
+            yield run_hashes(prefix_hashes(data), edges[::2], edges[1::2])
+        start = end
+
+
 def shingle_set(text: bytes, words: int) -> np.ndarray:
     """The distinct hashed word shingles of a text, sorted; A-Z count as a-z.
 
     A text of fewer words has one shingle of all its words, one without words
     none.
     """
-    data = np.frombuffer(text.lower(), np.uint8)
-    inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = ~SPACES[data]
-    edges = np.flatnonzero(inside[1:] != inside[:-1])
-    if not len(edges):
+    hashes = list(word_hashes(text))
+    if not hashes:
         return np.zeros(0, np.uint64)
-    word = run_hashes(prefix_hashes(data), edges[::2], edges[1::2])
+    word = np.concatenate(hashes)
     taken = min(words, len(word))
     mixed = np.full(len(word) - taken + 1, taken, np.uint64)
     for i in range(taken):

@@ -255,3 +255,13 @@ def test_pipeline_stages_hand_on_whole_documents(spark, small_dir):
         docs = result
     assert texts[0] >= texts[1] >= texts[2] > 0
     assert corpus_pipeline.run(spark, small_dir).count() == texts[-1]
+
+
+def test_shingles_do_not_depend_on_slices(monkeypatch):
+    from forecastry.llm import shingles
+
+    texts = [b"", b" ", b"One  two\tTHREE four five six", b" x" * 50 + b" ", b"a" * 99 + b" b c d", "é ß ü ".encode() * 9]
+    whole = [shingles.shingle_set(t, 3).tolist() for t in texts]
+    for size in (1, 2, 7, 30):
+        monkeypatch.setattr(shingles, "SLICE", size)
+        assert [shingles.shingle_set(t, 3).tolist() for t in texts] == whole
