@@ -35,9 +35,11 @@ def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], Sequence | N
     """Apply ``function`` to the rows of ``df`` inside Spark's tasks, in Arrow batches of about ``at_once`` bytes.
 
     Batches are never empty. The function returns the columns of ``schema`` in order, each an Arrow array, a NumPy
-    array or a list, or None for no rows.
+    array or a list, or None for no rows. Spark itself would fill a batch by its number of rows, however long they
+    are, so this sets the session's limit on the bytes of a batch.
     """
     arrow = arrow_schema(schema)
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(AT_ONCE))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

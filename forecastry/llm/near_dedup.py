@@ -108,7 +108,8 @@ def shingle_sets(packed: DataFrame, words: int) -> DataFrame:
         return [batch.column("doc_id"), [shingle_set(unpacker.decompress(t), words).tobytes()
                                          for t in batch.column("packed").to_pylist()]]
 
-    return map_batches(packed, run, "id long, shingles binary")
+    # Texts with many repeats grow most when they are unpacked, so few are taken at once.
+    return map_batches(packed, run, "id long, shingles binary", at_once=1 << 19)
 
 
 def both_ends(pairs: DataFrame, values: DataFrame, column: str) -> DataFrame:
