@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecastry import schemas
-from forecastry.operators.relational import drop_duplicates, label_places, union_by_name
+from forecastry.operators.relational import distinct_records, label_places, union_by_name
 from forecastry.operators.reshape import extract_daily, extract_hourly
 
 HOURS = 24
@@ -36,7 +36,7 @@ def prepare_forecast_input(snapshots: DataFrame, places: DataFrame) -> DataFrame
     De-duplication runs on the whole record before narrowing: two polls that
     differ only in history or poll time stay apart.
     """
-    distinct = drop_duplicates(snapshots)
+    distinct = distinct_records(snapshots)
     return label_places(narrow_forecast(distinct), places)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from forecastry.functions.selectors import equals, starts_with
 from forecastry.operators.clean import epoch_to_iso, fill_missing
 from forecastry.operators.columns import rename_columns, select_by_pattern
-from forecastry.operators.relational import drop_duplicates, label_places
+from forecastry.operators.relational import distinct_records, label_places
 from forecastry.operators.reshape import array_lengths, flatten_nested, indexed_length, unpivot_indexed
 from forecastry.sinks.files import sink_parquet
 from forecastry.sources.connectors import read_places_source, scan_json
@@ -36,7 +36,7 @@ def observed_hours(snapshots: DataFrame, places: DataFrame) -> DataFrame:
     """
     lengths = array_lengths(snapshots.select("history"))
     lengths["history.hourly"] = max(lengths["history.hourly"], 1)  # so that its columns exist without any item
-    distinct = drop_duplicates(snapshots).select("lastChecked", "lat", "lng", "history")
+    distinct = distinct_records(snapshots).select("lastChecked", "lat", "lng", "history")
     wide = flatten_nested(distinct, lengths, underscore_names=True)
     narrow = select_by_pattern(wide, starts_with(f"{SERIES}_") | equals("lastChecked", "lat", "lng", "history_timeZone"))
     labelled = label_places(narrow, places)

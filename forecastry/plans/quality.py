@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from forecastry.functions.text import normalize_description, normalize_name
 from forecastry.functions.time import epoch_to_iso, iso_to_timestamp
-from forecastry.operators.relational import drop_duplicates, label_places
+from forecastry.operators.relational import distinct_records, label_places, record_tasks
 from forecastry.operators.reshape import array_lengths, flatten_nested
 from forecastry.plans import forecast as fc
 from forecastry.plans import latest as lt
@@ -52,7 +52,7 @@ def _len_or_null(arr: Column) -> Column:
 
 def snapshot_shape_profile(snapshots: DataFrame) -> DataFrame:
     """Distinct snapshots per combination of hourly, daily and history series lengths."""
-    d = drop_duplicates(snapshots)
+    d = distinct_records(snapshots)
     return d.groupBy(
         _len_or_null(F.col("forecast.hourly")).alias("hourly_len"),
         _len_or_null(F.col("forecast.daily")).alias("daily_len"),
@@ -66,11 +66,12 @@ def duplicate_snapshot_report(spark: SparkSession, snapshots: DataFrame) -> Data
     Each level de-duplicates the previous level's result, so every shuffle is
     smaller than the one before.
     """
-    distinct_rows = drop_duplicates(snapshots)
-    ignoring_checked = drop_duplicates(distinct_rows.drop("lastChecked"))
-    mapped = drop_duplicates(ignoring_checked.select(
+    tasks = record_tasks(snapshots)
+    distinct_rows = distinct_records(snapshots, tasks)
+    ignoring_checked = distinct_records(distinct_rows.drop("lastChecked"), tasks)
+    mapped = distinct_records(ignoring_checked.select(
         "lat", "lng", F.col("forecast.timeZone").alias("tz"), F.col("forecast.daily").alias("daily"),
-        F.col("forecast.hourly").alias("hourly")))
+        F.col("forecast.hourly").alias("hourly")), tasks)
 
     def count_of(df: DataFrame) -> Column:
         return df.agg(F.count("*")).scalar()
@@ -155,7 +156,7 @@ def _weather_entries(d: DataFrame) -> Column:
 
 def description_variants(snapshots: DataFrame) -> DataFrame:
     """Per condition id: entries, distinct raw descriptions and distinct normalised descriptions."""
-    d = drop_duplicates(snapshots)
+    d = distinct_records(snapshots)
     entries = d.select(F.explode(_weather_entries(d)).alias("w")).where(F.col("w.id").isNotNull())
     raw = entries.groupBy(F.col("w.id").alias("id"), F.col("w.description").alias("description")) \
         .agg(F.count("*").alias("n"))
@@ -206,7 +207,7 @@ CURRENT_FIELDS = ["temp", "feels_like", "pressure", "humidity", "dew_point", "uv
 
 def current_conditions(snapshots: DataFrame, places: DataFrame) -> DataFrame:
     """Forecast and history current blocks of every distinct snapshot, labelled, times as UTC text."""
-    d = drop_duplicates(snapshots).select(
+    d = distinct_records(snapshots).select(
         "lat", "lng",
         F.array(
             F.struct(F.lit("forecast").alias("kind"), F.col("forecast.timeZone").alias("timezone"),
@@ -228,7 +229,7 @@ def current_conditions(snapshots: DataFrame, places: DataFrame) -> DataFrame:
 
 def hourly_weather_conditions(snapshots: DataFrame, hours: int = 24) -> DataFrame:
     """One row per weather entry of each of the first ``hours`` forecast items of distinct snapshots."""
-    d = drop_duplicates(snapshots)
+    d = distinct_records(snapshots)
     items = d.select("lastChecked", "lat", "lng", F.explode(F.slice("forecast.hourly", 1, hours)).alias("it"))
     entries = items.select("lastChecked", "lat", "lng", F.col("it.dt").alias("dt_epoch"),
                            F.posexplode("it.weather").alias("entry", "w")).where(F.col("w").isNotNull())
@@ -239,7 +240,7 @@ def hourly_weather_conditions(snapshots: DataFrame, hours: int = 24) -> DataFram
 
 def current_temp_first_present(snapshots: DataFrame) -> DataFrame:
     """Per distinct snapshot: first non-null of current forecast, current history and first-hour temp."""
-    d = drop_duplicates(snapshots)
+    d = distinct_records(snapshots)
     cf, ch = F.col("forecast.currentFuture.temp"), F.col("history.currentHistory.temp")
     fh = F.get(F.col("forecast.hourly"), 0)["temp"]
     source = (F.when(cf.isNotNull(), F.lit("current_future")).when(ch.isNotNull(), F.lit("current_history"))
@@ -266,7 +267,7 @@ def _leaf_entries(col: Column | None, dtype: T.DataType, name: Column | None) ->
 
 def leaf_path_profile(snapshots: DataFrame) -> DataFrame:
     """Every flattened leaf path of distinct snapshots, with how often it exists and is non-null."""
-    d = drop_duplicates(snapshots)
+    d = distinct_records(snapshots)
     leaves = d.select(F.explode(_leaf_entries(None, d.schema, None)).alias("leaf"))
     return leaves.groupBy(F.col("leaf.column_name").alias("column_name")).agg(
         F.count("*").alias("present"), F.count(F.when(F.col("leaf.non_null"), 1)).alias("non_null"))
@@ -274,7 +275,7 @@ def leaf_path_profile(snapshots: DataFrame) -> DataFrame:
 
 def flatten_snapshots_wide(snapshots: DataFrame) -> DataFrame:
     """One row per distinct snapshot, one column per leaf path named with underscores."""
-    return flatten_nested(drop_duplicates(snapshots), array_lengths(snapshots), underscore_names=True)
+    return flatten_nested(distinct_records(snapshots), array_lengths(snapshots), underscore_names=True)
 
 
 

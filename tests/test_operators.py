@@ -192,3 +192,13 @@ def test_filter_is_pushed_into_the_scan(spark, small_dir):
 
     plan = places_below_id(read_places(spark, small_dir))._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "LessThan(id,100)" in plan
+
+
+def test_distinct_records_meet_before_they_are_held(spark, capsys):
+    rows = [(i % 5, [{"dt": None, "temp": float(i % 5)}, {"dt": i % 5, "temp": None}]) for i in range(20)] + [(None, None)] * 2
+    df = spark.createDataFrame(rows, "id int, hourly array<struct<dt: int, temp: double>>").repartition(3)
+    distinct = relational.distinct_records(df, 4)
+    assert sorted(str(r) for r in distinct.collect()) == sorted({str(r) for r in df.collect()})
+    distinct.explain()
+    plan = capsys.readouterr().out.split("Initial Plan")[0]
+    assert plan.count("Aggregate") == 2 and "Aggregate" not in plan[plan.index("REPARTITION_BY_NUM"):]
