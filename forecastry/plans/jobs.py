@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from forecastry import schemas
-from forecastry.operators.relational import drop_duplicates, filter_rows, label_places, partitions_for
+from forecastry.operators.relational import drop_duplicates, filter_rows, label_places
 from forecastry.plans import forecast as fc
-from forecastry.sinks.files import read_csv, sink_csv_gzip, sink_parquet
+from forecastry.sinks.files import read_csv, sink_csv_gzip, sink_parquet, sink_parts
 from forecastry.sources.connectors import read_places_source, scan_jdbc_query, scan_json
 from forecastry.sources.landing import QUARANTINE_REASONS, map_to_forecast, parse_lines, read_landing_json
 
@@ -61,8 +61,8 @@ def run_local_job(spark: SparkSession, snapshots: DataFrame | str, places: DataF
 
     ``snapshots`` is a DataFrame or a folder or file of JSON Lines (read with
     the declared schema); ``places`` a DataFrame or a document-store export. Each table is
-    stored in ``ceil(rows / rows_per_partition)`` partitions (at least 1) and
-    its row and partition counts are reported.
+    stored in ``ceil(rows / rows_per_partition)`` partitions (at least 1), a
+    file each, and its row and partition counts are reported.
     """
     if isinstance(snapshots, str):
         snapshots = scan_json(spark, snapshots)
@@ -71,10 +71,7 @@ def run_local_job(spark: SparkSession, snapshots: DataFrame | str, places: DataF
     try:
         result = JobResult(out_dir)
         for name, table in (("hourly", fc.hourly_table(prepared)), ("daily", fc.daily_table(prepared))):
-            n_rows = table.count()
-            n_parts = partitions_for(n_rows, rows_per_partition)
-            sink_parquet(table.repartition(n_parts), result.path(name), mode="overwrite")
-            result.stats.append((name, n_rows, n_parts))
+            result.stats.append((name, *sink_parts(table, result.path(name), rows_per_partition, mode="overwrite")))
         return result
     finally:
         prepared.unpersist()

@@ -7,9 +7,14 @@ and an empty string a quoted one.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+#: Rows that one task writes at most where files are small.
+ROWS_PER_TASK = 100_000
 
 CSV_OPTIONS = {
     "header": "true",
@@ -63,6 +68,30 @@ def sink_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (), max
     writer.parquet(path)
 
 
+def sink_parts(df: DataFrame, path: str, rows_per_part: int, mode: str = "append") -> tuple[int, int]:
+    """Write Parquet files of ``rows_per_part`` rows, the last with the rest; returns the numbers of rows and of files.
+
+    Each task writes many files, as a task for each would take far longer than
+    its rows do. Rows are numbered through, so that no task but the last has a
+    part of a file left over. Without rows there is one empty file.
+    ``df`` must have the same partitions each time it is computed.
+    """
+    numbered = df.withColumn("__row", F.monotonically_increasing_id())  # partition in the upper bits, row in the lower 33
+    sizes = numbered.groupBy(F.shiftright("__row", 33).alias("__from")).count().collect()
+    starts, n_rows = [], 0
+    for size in sorted(sizes):
+        starts.append((size["__from"], n_rows - (size["__from"] << 33)))
+        n_rows += size["count"]
+    n_parts = max(1, math.ceil(n_rows / rows_per_part))
+    tasks = min(n_parts, max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(n_rows / ROWS_PER_TASK)))
+    per_task = rows_per_part * math.ceil(n_parts / tasks)
+    first = F.broadcast(df.sparkSession.createDataFrame(starts, "__from long, __start long"))
+    dealt = numbered.join(first, F.shiftright("__row", 33) == F.col("__from")).repartitionById(
+        tasks, F.floor((F.col("__row") + F.col("__start")) / per_task).cast("int"))
+    sink_parquet(dealt.select(*df.columns), path, max_rows_per_file=rows_per_part, mode=mode)
+    return n_rows, n_parts
+
+
 def finished(spark: SparkSession, root: str, name: str) -> int:
     """The greatest n of finished writes to ``<root>/<name>=<n>``, -1 if there are none.
 

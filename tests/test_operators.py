@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from forecastry.operators.series import interpolate_hourly
@@ -13,6 +14,7 @@ from forecastry.functions import selectors as S
 from forecastry.functions.time import epoch_to_iso
 from forecastry.operators import clean, columns, relational, reshape
 from forecastry.plans import forecast as fc
+from forecastry.sinks import files
 from forecastry.sinks.files import read_csv, sink_csv_gzip
 
 
@@ -202,3 +204,17 @@ def test_distinct_records_meet_before_they_are_held(spark, capsys):
     distinct.explain()
     plan = capsys.readouterr().out.split("Initial Plan")[0]
     assert plan.count("Aggregate") == 2 and "Aggregate" not in plan[plan.index("REPARTITION_BY_NUM"):]
+
+
+def test_small_files_are_full_and_share_tasks(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(files, "ROWS_PER_TASK", 100)
+    df = spark.range(0, 1003, 1, 7).where("id % 7 != 3 OR id > 500").cache()
+    n = df.count()
+    assert files.sink_parts(df, f"{scratch_dir}/t", 10) == (n, -(-n // 10))
+    back = spark.read.parquet(f"{scratch_dir}/t")
+    assert sorted(r.id for r in back.collect()) == sorted(r.id for r in df.collect())
+    sizes = sorted(r["count"] for r in back.groupBy(F.input_file_name()).count().collect())
+    assert len(sizes) == -(-n // 10) and sizes == sorted([n % 10 or 10] + [10] * (len(sizes) - 1))
+    assert len({name.split("-")[1] for name in os.listdir(f"{scratch_dir}/t") if name.startswith("part-")}) <= 10
+    assert files.sink_parts(df.limit(0), f"{scratch_dir}/none", 10) == (0, 1)
+    assert spark.read.parquet(f"{scratch_dir}/none").isEmpty()
