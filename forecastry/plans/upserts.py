@@ -32,7 +32,7 @@ OBSERVED_TABLE_DDL = ("lat double, lng double, dt string, ts_us bigint, temp dou
                       "pressure bigint, humidity bigint, dew_point double, uvi double, clouds bigint, "
                       "visibility bigint, wind_speed double, wind_deg bigint, wind_gust double, rain double")
 
-CONTRIBUTIONS_DDL = "lat double, lng double, dt string, snapshot string"
+CONTRIBUTIONS_DDL = "lat double, lng double, dt string, snapshot binary"
 
 
 def forecast_table(spark: SparkSession, root: str) -> KeyedTable:
@@ -65,7 +65,7 @@ def observation_rows(snapshots: DataFrame) -> DataFrame:
     # history hour.
     fingerprinted = located.select(
         "lat", "lng", F.unix_micros(iso_to_timestamp("lastChecked")).alias("ts_us"),
-        F.sha2(F.to_json(F.struct(*[F.col(c) for c in snapshots.columns])), 256).alias("snapshot"),
+        F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c) for c in snapshots.columns])), 256)).alias("snapshot"),
         F.col("history.hourly").alias("hourly")
     ).select("lat", "lng", "ts_us", "snapshot", F.explode("hourly").alias("it")).where(F.col("it.dt").isNotNull())
     return fingerprinted.select(
@@ -87,7 +87,7 @@ class ObservationTable:
         """Merge one load of snapshots (any order, repeats allowed).
 
         Repeated snapshots need no shuffle of their own: winners are a
-        maximum, and contributions are distinct by (key, fingerprint).
+        maximum, and their table keeps one contribution per (key, fingerprint).
         """
         rows = observation_rows(snapshots)
         # Both tables take the same rows; keep them for the merge so each
@@ -95,7 +95,7 @@ class ObservationTable:
         rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             self.winners.merge(rows)
-            self.contributions.merge(rows.select("lat", "lng", "dt", "snapshot").distinct())
+            self.contributions.merge(rows.select("lat", "lng", "dt", "snapshot"))
         finally:
             rows.unpersist()
 

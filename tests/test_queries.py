@@ -254,3 +254,8 @@ def test_leaf_profile_counts_present_paths(spark, odd_dir, odd_snapshots):
 def test_time_text_functions(spark):
     df = spark.createDataFrame([(86399,)], "e bigint").select(epoch_to_iso("e").alias("t"))
     assert df.first().t == "1970-01-01T23:59:59.000Z"
+
+
+def test_fingerprints_are_kept_as_bytes(spark, small_dir):
+    rows = upserts.observation_rows(read_snapshots(spark, small_dir)).select("snapshot").limit(5).collect()
+    assert rows and all(isinstance(r.snapshot, bytes) and len(r.snapshot) == 32 for r in rows)
