@@ -36,15 +36,18 @@ NUMBER = T.DecimalType(19, 1)
 
 def strip_line(body: Column) -> Column:
     """Remove surrounding white space, including carriage returns and tabs."""
-    return F.regexp_replace(body, r"^\s+|\s+$", "")
+    return F.btrim(body, F.lit(" \t\n\x0b\f\r"))
 
 
 def parse_single_value(text: Column) -> Column:
     """The variant of ``text`` when it holds exactly one JSON value, else null."""
-    wrapped = F.try_parse_json(_with_mark(text))
-    first = F.try_variant_get(wrapped, "$[0]", "variant")
-    third = F.try_variant_get(wrapped, "$[2]", "variant")
-    return F.when((F.try_variant_get(wrapped, "$[1]", "string") == MARK) & third.isNull(), first)
+    def single(wrapped: Column) -> Column:
+        first = F.try_variant_get(wrapped, "$[0]", "variant")
+        third = F.try_variant_get(wrapped, "$[2]", "variant")
+        return F.when((F.try_variant_get(wrapped, "$[1]", "string") == MARK) & third.isNull(), first)
+
+    # Parse the text once, then take all three values from it.
+    return F.get(F.transform(F.array(F.try_parse_json(_with_mark(text))), single), 0)
 
 
 def _with_mark(text: Column) -> Column:
@@ -64,7 +67,8 @@ def leading_object(text: Column) -> Column:
 
 # A JSON object key: a string without escapes followed by a colon. A string
 # value is never followed by a colon, so this never matches inside values.
-KEY_PATTERN = r'"([^"\\]*)"\s*:'
+# The possessive quantifiers spare the search going back over every string value.
+KEY_PATTERN = r'"([^"\\]*+)"\s*+:'
 
 
 def field_names(dtype: T.DataType) -> set[str]:
@@ -83,7 +87,7 @@ def has_miscased_key(text: Column, dtype: T.DataType) -> Column:
     """True when some key of the JSON text equals a declared field name only when case is ignored."""
     names = sorted(field_names(dtype))
     canonical = F.create_map(*[x for n in names for x in (F.lit(n.lower()), F.lit(n))])
-    keys = F.regexp_extract_all(text, F.lit(KEY_PATTERN), 1)
+    keys = F.array_distinct(F.regexp_extract_all(text, F.lit(KEY_PATTERN), 1))  # most occur in every item of a series
     return F.exists(keys, lambda k: F.coalesce(F.try_element_at(canonical, F.lower(k)) != k, F.lit(False)))
 
 

@@ -69,9 +69,15 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return classified.withColumn("record", record)
 
 
+def parse_valid(lines: DataFrame) -> DataFrame:
+    """The valid lines of :func:`parse_lines`, each record typed once, however many filters and columns use it."""
+    valid = parse_lines(lines).where(F.col("status") == "valid")
+    return valid.select(*[c for c in valid.columns if c != "record"], F.inline(F.array(F.struct("record"))))
+
+
 def valid_records(lines: DataFrame) -> DataFrame:
     """Valid lines only, with their landing columns and the record's top-level fields."""
-    parsed = parse_lines(lines).where(F.col("status") == "valid")
+    parsed = parse_valid(lines)
     return parsed.select("path", "line_no", "landed_at", "text", "variant", "record.*")
 
 

@@ -29,7 +29,7 @@ from forecastry.operators.relational import label_places
 from forecastry.plans import forecast as fc
 from forecastry.sinks.files import read_csv, sink_csv_gzip, sink_parquet
 from forecastry.sinks.keyed import KeyedTable
-from forecastry.sources.landing import QUARANTINE_REASONS, parse_lines
+from forecastry.sources.landing import QUARANTINE_REASONS, parse_lines, parse_valid
 
 def landed_lines_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of landed lines from Parquet files in ``folder`` (oldest files first)."""
@@ -170,7 +170,7 @@ def distinct_records(spark: SparkSession, lines: DataFrame, table_root: str, che
     keeping the least (landed_at, path, line_no), so the result does not
     depend on how files are split into batches or in which order they run.
     """
-    rows = parse_lines(lines).where(F.col("status") == "valid").select(
+    rows = parse_valid(lines).select(
         _mapped_record().alias("record"), "landed_at", "path", "line_no",
         F.col("record.lat").alias("lat"), F.col("record.lng").alias("lng"))
     table = distinct_records_table(spark, table_root)
@@ -200,7 +200,7 @@ def latest_forecast_upsert(spark: SparkSession, lines: DataFrame, table_root: st
     candidates are merged with that order, so the final table does not depend
     on batching, restarts or replays.
     """
-    recs = parse_lines(lines).where(F.col("status") == "valid").select(
+    recs = parse_valid(lines).select(
         "path", "line_no", "landed_at", F.col("record.lat").alias("lat"), F.col("record.lng").alias("lng"),
         F.col("record.future.hourlyFuture").alias("hourly"))
     items = recs.select("path", "line_no", "landed_at", "lat", "lng", F.explode("hourly").alias("it")) \
@@ -220,7 +220,7 @@ def latest_forecast_upsert(spark: SparkSession, lines: DataFrame, table_root: st
 
 def poll_events(spark: SparkSession, lines: DataFrame, events_root: str, checkpoint: str) -> None:
     """Append every valid record's (zipId, poll time) as an event, one folder per batch (copies kept)."""
-    recs = parse_lines(lines).where(F.col("status") == "valid").select(
+    recs = parse_valid(lines).select(
         F.col("record.zipId").alias("zip_id"), iso_to_timestamp(F.col("record.lastChecked")).alias("ts"),
         "path", "line_no")
     events = recs.where(F.col("zip_id").isNotNull() & F.col("ts").isNotNull())
@@ -260,7 +260,7 @@ def watermarked_hourly_temps(spark: SparkSession, lines: DataFrame, out_dir: str
     an hour once polls ``lateness`` newer have arrived, emit it once (append
     mode) and drop its state; lines older than the watermark are dropped.
     """
-    recs = parse_lines(lines).where(F.col("status") == "valid").select(
+    recs = parse_valid(lines).select(
         F.col("record.lat").alias("lat"), F.col("record.lng").alias("lng"),
         iso_to_timestamp(F.col("record.lastChecked")).alias("polled_at"),
         F.col("record.future.hourlyFuture").alias("hourly"))

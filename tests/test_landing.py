@@ -9,9 +9,10 @@ from datetime import datetime, timezone
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from forecastry.plans import landing as ld
-from forecastry.sources.landing import parse_lines, read_landing_json
+from forecastry.sources.landing import parse_lines, parse_valid, read_landing_json
 from forecastry.sources.tables import read_cloud_lines, read_places
 
 WS = " \t\r\n\x0b\x0c"
@@ -206,3 +207,9 @@ def test_early_brackets_repeated_keys_and_decimal_whole_numbers(spark):
     for row in got[-2:]:
         hour = row.record.future.hourlyFuture[0]
         assert (hour.dt, hour.humidity, hour.clouds) == (3600, 80, 7)
+
+
+def test_filters_and_columns_share_one_typed_record(spark, odd_dir):
+    located = parse_valid(read_cloud_lines(spark, odd_dir)).where(F.col("record.lat").isNotNull())
+    hours = located.select("record.lat", F.explode("record.future.hourlyFuture"))
+    assert hours._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all(") == 1
