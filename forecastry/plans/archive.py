@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,8 +34,13 @@ class LandingArchive:
         """Archive the valid records of landed lines; only the poll dates among them are rewritten."""
         records = valid_records(lines).select(
             timestamp_to_date(iso_to_timestamp("lastChecked")).alias("poll_date"), F.sha2("text", 256).alias("record"), "*")
-        self.landings.merge(records)
-        self.records.merge(records)
+        # Each merge reads its rows twice, first for their dates: keep them, so that lines are parsed once.
+        records = records.drop("text", "variant").persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            self.landings.merge(records)
+            self.records.merge(records)
+        finally:
+            records.unpersist()
 
     def read(self) -> DataFrame:
         """One row per record: its first landing, how many lines brought it, and its main fields."""

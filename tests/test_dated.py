@@ -79,3 +79,16 @@ def test_archive_has_each_record_once(spark, odd_dir, scratch_dir):
         moment = checked and datetime.fromisoformat(checked)
         assert r.last_checked == (moment and round(moment.timestamp() * 1_000_000)) and r.poll_date == (moment and moment.date())
     assert "future" in spark.read.parquet(f"{scratch_dir}/records").columns
+
+
+def test_archive_reads_lines_once(spark, odd_dir, scratch_dir):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    lines = read_cloud_lines(spark, odd_dir)
+    LandingArchive(spark, scratch_dir).merge(lines.mapInArrow(count, lines.schema))
+    assert seen.value == lines.count()
