@@ -11,6 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from forecastry import schemas
 from forecastry.plans import landing as ld
 from forecastry.sources.landing import parse_lines, parse_valid, read_landing_json
 from forecastry.sources.tables import read_cloud_lines, read_places
@@ -209,7 +210,8 @@ def test_early_brackets_repeated_keys_and_decimal_whole_numbers(spark):
         assert (hour.dt, hour.humidity, hour.clouds) == (3600, 80, 7)
 
 
-def test_filters_and_columns_share_one_typed_record(spark, odd_dir):
-    located = parse_valid(read_cloud_lines(spark, odd_dir)).where(F.col("record.lat").isNotNull())
+def test_filters_and_columns_share_one_typed_record(spark):
+    lines = spark.createDataFrame([], schemas.CLOUD_LINES_DDL)
+    located = parse_valid(lines.coalesce(1)).where(F.col("record.lat").isNotNull())
     hours = located.select("record.lat", F.explode("record.future.hourlyFuture"))
     assert hours._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all(") == 1
