@@ -7,6 +7,7 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from forecastry import schemas
 from forecastry.plans.archive import LandingArchive
 from forecastry.plans.daily_store import OBSERVED_DAILY_STORE_SQL, ObservedDailyStore
 from forecastry.sinks.dated import write_dates
@@ -81,7 +82,7 @@ def test_archive_has_each_record_once(spark, odd_dir, scratch_dir):
     assert "future" in spark.read.parquet(f"{scratch_dir}/records").columns
 
 
-def test_archive_reads_lines_once(spark, odd_dir, scratch_dir):
+def test_archive_reads_lines_once(spark, scratch_dir):
     seen = spark.sparkContext.accumulator(0)
 
     def count(batches):
@@ -89,6 +90,7 @@ def test_archive_reads_lines_once(spark, odd_dir, scratch_dir):
             seen.add(batch.num_rows)
             yield batch
 
-    lines = read_cloud_lines(spark, odd_dir)
+    body = '{"lastChecked": "2026-03-0%d", "future": {"timeZone": "UTC"}}'  # made up for the test
+    lines = spark.createDataFrame([("a", n, datetime(2026, 3, 5), body % n) for n in (1, 2, 3)], schemas.CLOUD_LINES_DDL)
     LandingArchive(spark, scratch_dir).merge(lines.mapInArrow(count, lines.schema))
-    assert seen.value == lines.count()
+    assert seen.value == 3
