@@ -16,6 +16,13 @@ from pyspark.sql import functions as F
 #: Rows that one task writes at most where files are small.
 ROWS_PER_TASK = 100_000
 
+#: On local disks Hadoop starts a process for each file it makes, the checksum beside each file included; that takes
+#: longer than writing a small file does. Parquet pages have checksums of their own.
+NO_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 CSV_OPTIONS = {
     "header": "true",
     "compression": "gzip",
@@ -58,9 +65,9 @@ def read_csv(spark: SparkSession, path: str, schema: str, nested: bool = False)
 
 
 def sink_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (), max_rows_per_file: int | None = None,
-                 mode: str = "append") -> None:
-    """Write Parquet files below ``path``."""
-    writer = df.write.mode(mode)
+                 mode: str = "append", **options: str) -> None:
+    """Write Parquet files below ``path``; ``options`` are passed to the writer."""
+    writer = df.write.mode(mode).options(**options)
     if max_rows_per_file:
         writer = writer.option("maxRecordsPerFile", max_rows_per_file)
     if partition_by:
@@ -88,7 +95,7 @@ def sink_parts(df: DataFrame, path: str, rows_per_part: int, mode: str = "append
     first = F.broadcast(df.sparkSession.createDataFrame(starts, "__from long, __start long"))
     dealt = numbered.join(first, F.shiftright("__row", 33) == F.col("__from")).repartitionById(
         tasks, F.floor((F.col("__row") + F.col("__start")) / per_task).cast("int"))
-    sink_parquet(dealt.select(*df.columns), path, max_rows_per_file=rows_per_part, mode=mode)
+    sink_parquet(dealt.select(*df.columns), path, max_rows_per_file=rows_per_part, mode=mode, **NO_CHECKSUM_FILES)
     return n_rows, n_parts
 
 

@@ -216,5 +216,6 @@ def test_small_files_are_full_and_share_tasks(spark, scratch_dir, monkeypatch):
     sizes = sorted(r["count"] for r in back.groupBy(F.input_file_name()).count().collect())
     assert len(sizes) == -(-n // 10) and sizes == sorted([n % 10 or 10] + [10] * (len(sizes) - 1))
     assert len({name.split("-")[1] for name in os.listdir(f"{scratch_dir}/t") if name.startswith("part-")}) <= 10
+    assert not [name for name in os.listdir(f"{scratch_dir}/t") if name.endswith(".crc")]
     assert files.sink_parts(df.limit(0), f"{scratch_dir}/none", 10) == (0, 1)
     assert spark.read.parquet(f"{scratch_dir}/none").isEmpty()
