@@ -211,11 +211,11 @@ def test_linear_margin_scores_like_the_fitted_models(spark):
     logistic = LogisticRegression(maxIter=30).fit(data)
     got = data.select((1.0 / (1.0 + F.exp(-models._linear_margin("features", logistic.coefficients,
                                                                   logistic.intercept)))).alias("p"))
-    want = [r.probability[1] for r in logistic.transform(data).select("probability").collect()]
+    want = [logistic.predictProbability(r.features)[1] for r in data.collect()]
     assert [r.p for r in got.collect()] == pytest.approx(want, rel=1e-9, abs=1e-12)
     linear = LinearRegression().fit(data)
     got = data.select(models._linear_margin("features", linear.coefficients, linear.intercept).alias("y"))
-    want = [r.prediction for r in linear.transform(data).select("prediction").collect()]
+    want = [linear.predict(r.features) for r in data.collect()]
     assert [r.y for r in got.collect()] == pytest.approx(want, rel=1e-9, abs=1e-9)
 
 
