observed_upsert: store each snapshot once, not once per observed hour

Symptom: Each merge of observed_upsert read and rewrote one row per snapshot and observed hour just to count polls.
Evidence: Of 10,979,767 rows read for 64,218 snapshots in three loads, about 6.5 million came from that table; the loads' exploded hours were also cached.
Fix: The table holds one row per snapshot fingerprint with its hours, which are counted when the table is read. The newest values read only the history columns of a load, so nothing is cached; each load is scanned twice instead, once for these columns and once for the fingerprint. In tables stored before, polls are right again once their snapshots are loaded again.
Effect: at 1 GB of input CPU 1900 -> 1634 s, shuffle 7.79 -> 3.83 GB, spill 0.00 -> 0.00 GB, read 6.09 -> 2.92 GB, longest task 34 -> 23 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 7507 -> 5636 s, shuffle 39.15 -> 15.05 GB, spill 6.82 -> 0.00 GB, read 35.26 -> 16.17 GB, longest task 56 -> 34 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1849 -> 1600 s, shuffle 7.84 -> 3.83 GB, spill 0.00 -> 0.00 GB, read 6.11 -> 2.92 GB, longest task 32 -> 29 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -7,16 +7,15 @@ with any repeats, it equals that query over all loaded snapshots.
 
 The observation table resolves winners the same way; its ``polls`` column
 needs the set of distinct snapshots holding each key, so a second keyed table
-stores one (key, snapshot fingerprint) row per contribution. The fingerprint
-is the SHA-256 of the snapshot's full JSON text, so loading a snapshot again
-never counts it twice.
+stores each snapshot once, by its fingerprint, with the hours it observed. The
+fingerprint is the SHA-256 of the snapshot's full JSON text, so loading a
+snapshot again never counts it twice.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +31,7 @@ OBSERVED_TABLE_DDL = ("lat double, lng double, dt string, ts_us bigint, temp dou
                       "pressure bigint, humidity bigint, dew_point double, uvi double, clouds bigint, "
                       "visibility bigint, wind_speed double, wind_deg bigint, wind_gust double, rain double")
 
-CONTRIBUTIONS_DDL = "lat double, lng double, dt string, snapshot binary"
+CONTRIBUTIONS_DDL = "snapshot binary, lat double, lng double, hours array<bigint>"
 
 
 def forecast_table(spark: SparkSession, root: str) -> KeyedTable:
@@ -57,49 +56,55 @@ def read_forecasts(table: KeyedTable) -> DataFrame:
     return table.read().select(*lt.LATEST_HOURLY_COLUMNS)
 
 
+def fingerprinted(snapshots: DataFrame) -> DataFrame:
+    """Place, poll time, fingerprint and observed hours of each located snapshot."""
+    located = spread(snapshots.where(F.col("lat").isNotNull() & F.col("lng").isNotNull()))
+    return located.select(
+        "lat", "lng", F.unix_micros(iso_to_timestamp("lastChecked")).alias("ts_us"),
+        F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c) for c in snapshots.columns])), 256)).alias("snapshot"),
+        F.col("history.hourly").alias("hourly"))
+
+
 def observation_rows(snapshots: DataFrame) -> DataFrame:
     """One row per observed history hour of each located snapshot, with the snapshot's fingerprint."""
-    located = spread(snapshots.where(F.col("lat").isNotNull() & F.col("lng").isNotNull()))
     # Fingerprint in its own projection: expressions beside a generator are
     # evaluated per generated row, which would hash each snapshot once per
     # history hour.
-    fingerprinted = located.select(
-        "lat", "lng", F.unix_micros(iso_to_timestamp("lastChecked")).alias("ts_us"),
-        F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c) for c in snapshots.columns])), 256)).alias("snapshot"),
-        F.col("history.hourly").alias("hourly")
-    ).select("lat", "lng", "ts_us", "snapshot", F.explode("hourly").alias("it")).where(F.col("it.dt").isNotNull())
-    return fingerprinted.select(
+    items = fingerprinted(snapshots).select("lat", "lng", "ts_us", "snapshot", F.explode("hourly").alias("it")) \
+        .where(F.col("it.dt").isNotNull())
+    return items.select(
         "lat", "lng", epoch_to_iso("it.dt").alias("dt"), "ts_us", "snapshot",
         *[F.col(f"it.{f}").alias(f) for f in lt.OBSERVED_PAYLOAD if f != "rain"],
         F.coalesce(F.col("it.rain.1h"), F.lit(0.0)).alias("rain"))
 
 
+def contribution_rows(snapshots: DataFrame) -> DataFrame:
+    """The fingerprint of each located snapshot with its place and the hours it observed, each once."""
+    return fingerprinted(snapshots).select("snapshot", "lat", "lng", F.array_distinct(F.array_compact("hourly.dt")).alias("hours"))
+
+
 class ObservationTable:
     """Keyed observation table plus the contributions that give ``polls``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.winners = KeyedTable(spark, os.path.join(root, "winners"), ["lat", "lng", "dt"], ["ts_us", "temp"],
                                   OBSERVED_TABLE_DDL)
-        self.contributions = KeyedTable(spark, os.path.join(root, "contributions"),
-                                        ["lat", "lng", "dt", "snapshot"], [], CONTRIBUTIONS_DDL)
+        self.contributions = KeyedTable(spark, os.path.join(root, "contributions"), ["snapshot"], [], CONTRIBUTIONS_DDL)
 
     def merge(self, snapshots: DataFrame) -> None:
         """Merge one load of snapshots (any order, repeats allowed).
 
         Repeated snapshots need no shuffle of their own: winners are a
-        maximum, and their table keeps one contribution per (key, fingerprint).
+        maximum, and the other table keeps one row per fingerprint. Each table
+        reads the load itself: the winners need only its history, which takes
+        less than keeping every observed hour for both.
         """
-        rows = observation_rows(snapshots)
-        # Both tables take the same rows; keep them for the merge so each
-        # snapshot is serialised and hashed once per load.
-        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            self.winners.merge(rows)
-            self.contributions.merge(rows.select("lat", "lng", "dt", "snapshot"))
-        finally:
-            rows.unpersist()
+        self.winners.merge(observation_rows(snapshots))
+        self.contributions.merge(contribution_rows(snapshots))
 
     def read(self) -> DataFrame:
         """The observation table in published form."""
-        polls = self.contributions.read().groupBy("lat", "lng", "dt").agg(F.count("*").alias("polls"))
-        return self.winners.read().join(polls, ["lat", "lng", "dt"], "left").select(*lt.OBSERVED_COLUMNS)
+        hours = self.contributions.read().select("lat", "lng", F.explode("hours").alias("hour"))
+        polls = hours.groupBy("lat", "lng", epoch_to_iso("hour").alias("dt")).agg(F.count("*").alias("polls"))
+        # The size of the stored file says little about how many hours it holds: without the hint, Spark broadcasts them.
+        return self.winners.read().join(polls.hint("merge"), ["lat", "lng", "dt"], "left").select(*lt.OBSERVED_COLUMNS)

@@ -10,7 +10,7 @@ from collections import Counter, deque
 import pytest
 from pyspark.sql import functions as F
 
-from forecastry import catalog
+from forecastry import catalog, schemas
 from forecastry.functions.time import epoch_to_iso
 from forecastry.operators import clean, columns, reshape
 from forecastry.operators.components import connected_components
@@ -182,6 +182,24 @@ def test_upserts_do_not_depend_on_load_order(spark, odd_dir, odd_snapshots, scra
     assert got == want
 
 
+def test_observations_store_each_snapshot_once(spark, scratch_dir, capsys):
+    hour = lambda dt, temp=None: {"dt": dt, "temp": temp}
+    poll = lambda lat, checked, hours: {"lat": lat, "lng": 2.0, "lastChecked": checked, "history": {"hourly": hours}}
+    first = poll(1.0, "2026-03-01T16:00:00.000Z", [hour(0, 1.0), hour(0, 2.0), hour(3600, 3.0), hour(None, 4.0), None])
+    rows = [first, first, poll(1.0, None, [hour(0, 9.0)]), poll(None, "2026-03-01T17:00:00.000Z", [hour(0, 5.0)]),
+            poll(1.0, "2026-03-01T18:00:00.000Z", []), poll(1.0, "2026-03-01T19:00:00.000Z", None), poll(-0.0, None, [hour(0)]),
+            poll(0.0, None, [hour(0)]), {"lat": 1.0, "lng": 2.0}]
+    snapshots = spark.createDataFrame(rows, schemas.SNAPSHOT_DDL)
+    observed = upserts.ObservationTable(spark, os.path.join(scratch_dir, "observed"))
+    for load in (snapshots.where("lastChecked IS NULL"), snapshots, snapshots):
+        observed.merge(load)
+    table = observed.read()
+    assert sorted((r.lat, r.dt[11:13], r.temp, r.polls) for r in table.collect()) == [(0.0, "00", None, 2), (1.0, "00", 2.0, 2), (1.0, "01", 3.0, 1)]
+    assert observed.contributions.read().count() == snapshots.where("lat IS NOT NULL").distinct().count() + 1  # 0.0 equals -0.0
+    table.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_rain_classifier_beats_chance_on_held_out_rows(spark, mid_dir):
     scored = models.rain_occurrence_classifier(read_snapshots(spark, mid_dir)).where("held_out").collect()
     pos = [r.rain_probability for r in scored if r.observed_rain]
