@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,17 +28,15 @@ COLUMN_NAMES = {"lastChecked": "last_checked", "history_timeZone": "timezone", "
 HISTORY_COLUMNS = ["city", "state", "last_checked", "lat", "lng", "timezone", *ITEM_FIELDS[:-1], "rain"]
 
 
-def observed_hours(snapshots: DataFrame, places: DataFrame) -> DataFrame:
-    """Every observed hour of each distinct snapshot, labelled with city and state.
+def history_records(snapshots: DataFrame) -> DataFrame:
+    """Poll time, place and observed history of each distinct snapshot."""
+    return distinct_records(snapshots).select("lastChecked", "lat", "lng", "history")
 
-    An item without a time and measures gives no row: in the wide layout it
-    can't be told from a position that a shorter series lacks. Snapshots that
-    several places match give a row for each.
-    """
-    lengths = array_lengths(snapshots.select("history"))
-    lengths["history.hourly"] = max(lengths["history.hourly"], 1)  # so that its columns exist without any item
-    distinct = distinct_records(snapshots).select("lastChecked", "lat", "lng", "history")
-    wide = flatten_nested(distinct, lengths, underscore_names=True)
+
+def hours_of_records(records: DataFrame, lengths: dict[str, int], places: DataFrame) -> DataFrame:
+    """Every observed hour of each of the :func:`history_records`, labelled; ``lengths`` are those of their series."""
+    lengths = lengths | {"history.hourly": max(lengths["history.hourly"], 1)}  # so that its columns exist without any item
+    wide = flatten_nested(records, lengths, underscore_names=True)
     narrow = select_by_pattern(wide, starts_with(f"{SERIES}_") | equals("lastChecked", "lat", "lng", "history_timeZone"))
     labelled = label_places(narrow, places)
     items = unpivot_indexed(labelled, ["city", "state", "lastChecked", "lat", "lng", "history_timeZone"], SERIES, ITEM_FIELDS,
@@ -47,15 +46,30 @@ def observed_hours(snapshots: DataFrame, places: DataFrame) -> DataFrame:
     return fill_missing(epoch_to_iso(named, ["dt"]), ["rain"])
 
 
+def observed_hours(snapshots: DataFrame, places: DataFrame) -> DataFrame:
+    """Every observed hour of each distinct snapshot, labelled with city and state.
+
+    An item without a time and measures gives no row: in the wide layout it
+    can't be told from a position that a shorter series lacks. Snapshots that
+    several places match give a row for each.
+    """
+    return hours_of_records(history_records(snapshots), array_lengths(snapshots.select("history")), places)
+
+
 def publish_history(spark: SparkSession, snapshots: str, places: str, out_dir: str, places_format: str = "json") -> DataFrame:
     """Write the observed hours of all snapshot files below a folder as a Parquet table and return it.
 
     ``snapshots`` holds JSON Lines files at any depth, ``places`` an export of
     the places collection, whose document ids are left out.
     """
-    records = scan_json(spark, snapshots)
+    # Kept for the lengths and the table, so that the files are read once; on disk, as wide records need the memory.
+    records = history_records(scan_json(spark, snapshots)).persist(StorageLevel.DISK_ONLY)
     table = os.path.join(out_dir, "observed_hours")
-    sink_parquet(observed_hours(records, read_places_source(spark, places, places_format)), table, mode="overwrite")
+    try:
+        hours = hours_of_records(records, array_lengths(records.select("history")), read_places_source(spark, places, places_format))
+        sink_parquet(hours, table, mode="overwrite")
+    finally:
+        records.unpersist()
     return spark.read.parquet(table)
 
 

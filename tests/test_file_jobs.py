@@ -38,6 +38,21 @@ def test_history_from_files(spark, files, odd_dir, scratch_dir):
     assert_same_rows(got, odd_dir, history.HOURLY_HISTORY_SQL)
 
 
+def test_history_reads_each_record_once(spark, files, odd_dir, scratch_dir, monkeypatch):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    scan = history.scan_json
+    monkeypatch.setattr(history, "scan_json", lambda *args: (df := scan(*args)).mapInArrow(counted, df.schema))
+    got = history.publish_history(spark, f"{files}/snapshots", f"{files}/places", scratch_dir)
+    assert_same_rows(got, odd_dir, history.HOURLY_HISTORY_SQL)
+    assert read.value == read_snapshots(spark, odd_dir).count()
+
+
 def test_history_without_observations(spark, odd_dir):
     bare = read_snapshots(spark, odd_dir).withColumn("history", F.lit(None).cast(read_snapshots(spark, odd_dir).schema["history"].dataType))
     got = history.observed_hours(bare, read_places(spark, odd_dir))
